@@ -16,6 +16,8 @@ from barwright.operators import landing as L
 from barwright.operators import trades as TR
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
+from barwright.plans.reports import TRADE_DAILY_BARS_SQL, VENDOR_BARS_SQL
+from barwright.plans.sqlparts import as_utc, day_to_midnight, utc_day
 from barwright.schemas import BAR_COLUMNS
 from barwright.session import job_dir
 from barwright.sources import sinks
@@ -165,3 +167,124 @@ def export_dated_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated CSV rows of every usable vendor response, as written to per-response files."""
     responses = read_table(spark, tables_dir, "agg_responses")
     return export_dated_bars(spark, responses, f"{job_dir(spark, 'export_dated_bars')}/dated")
+
+
+# --- The same results in SQL over views named after the tables -------------
+
+
+
+def merge_sql(batch_sql: str) -> str:
+    """The stored bars after merging a batch of (ticker, dnum, open, close, volume), one row per key."""
+    return f"""
+WITH batch AS ({batch_sql}),
+target AS (SELECT ticker, timestamp, open, close, volume, {utc_day('timestamp')} AS dnum FROM bar_store)
+SELECT t.ticker,
+  CASE WHEN b.ticker IS NOT NULL THEN {day_to_midnight('t.dnum')} ELSE {as_utc('t.timestamp')} END AS timestamp,
+  CASE WHEN b.ticker IS NOT NULL THEN b.open ELSE t.open END AS open,
+  CASE WHEN b.ticker IS NOT NULL THEN b.close ELSE t.close END AS close,
+  CASE WHEN b.ticker IS NOT NULL THEN b.volume ELSE t.volume END AS volume
+FROM target t LEFT JOIN batch b ON t.ticker = b.ticker AND t.dnum = b.dnum
+UNION ALL
+SELECT b.ticker, {day_to_midnight('b.dnum')} AS timestamp, b.open, b.close, b.volume FROM batch b
+WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.ticker = b.ticker AND t.dnum = b.dnum)
+"""
+
+
+VENDOR_BATCH_SQL = f"""
+SELECT ticker, dnum, open, close, volume FROM (
+  SELECT ticker, CAST(floor(ms / 86400000) AS BIGINT) AS dnum, open, close, volume,
+    row_number() OVER (PARTITION BY ticker, CAST(floor(ms / 86400000) AS BIGINT)
+      ORDER BY fetched_at DESC, request_id DESC, ms DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+               volume DESC NULLS LAST) AS rn
+  FROM (SELECT request_id, ticker, fetched_at, ms, open, close,
+               CAST(coalesce(trunc(volume), 0) AS DOUBLE) AS volume FROM ({VENDOR_BARS_SQL}) v) x
+) r WHERE rn = 1
+"""
+
+INGEST_VENDOR_BARS_SQL = merge_sql(VENDOR_BATCH_SQL)
+
+# Every non-empty landing line classified and, for data lines, parsed.
+LANDING_LINES_PARSED_SQL = r"""
+WITH l AS (SELECT file_id, file_name, landed_at, line_no, regexp_replace(line, '\r$', '') AS text FROM landing_lines),
+k AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS idx FROM l WHERE text <> ''),
+p AS (SELECT *, string_split(text, ',') AS f FROM k),
+q AS (
+  SELECT *,
+    CASE WHEN len(f) = 5 AND regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?')
+         THEN try_strptime(CASE WHEN length(f[2]) = 10 THEN f[2] || 'T00:00:00'
+                                ELSE regexp_replace(f[2], 'Z$', '') END, '%Y-%m-%dT%H:%M:%S') END AS ts
+  FROM p),
+r AS (
+  SELECT *, idx > 1 AS is_data,
+    coalesce(len(f) = 5 AND f[1] <> '' AND ts IS NOT NULL
+      AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      AND regexp_full_match(f[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      AND (f[5] = '' OR regexp_full_match(f[5], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')), false) AS parses
+  FROM q)
+SELECT file_id, file_name, landed_at, line_no, text, is_data, parses,
+  CASE WHEN is_data AND parses THEN f[1] END AS ticker,
+  CASE WHEN is_data AND parses THEN ts END AS timestamp,
+  CASE WHEN is_data AND parses THEN CAST(f[3] AS DOUBLE) END AS open,
+  CASE WHEN is_data AND parses THEN CAST(f[4] AS DOUBLE) END AS close,
+  CASE WHEN is_data AND parses AND f[5] <> '' THEN CAST(f[5] AS DOUBLE) END AS volume
+FROM r
+"""
+
+LANDING_FILE_CHECK_SQL = f"""
+WITH c AS ({LANDING_LINES_PARSED_SQL}),
+files AS (SELECT DISTINCT file_id, file_name, landed_at FROM landing_lines),
+h AS (SELECT file_id,
+        list_transform(string_split(text, ','), lambda x: lower(trim(x))) AS n FROM c WHERE NOT is_data),
+hk AS (SELECT file_id, len(n) = 5 AND n[1] = 'ticker' AND n[2] IN ('timestamp', 'date') AND n[3] = 'open'
+              AND n[4] = 'close' AND n[5] = 'volume' AS header_ok FROM h),
+d AS (SELECT file_id, count(*) FILTER (WHERE is_data) AS data_lines,
+             count(*) FILTER (WHERE is_data AND NOT parses) AS bad_lines FROM c GROUP BY file_id)
+SELECT files.file_id, files.file_name, {as_utc('files.landed_at')} AS landed_at,
+       coalesce(hk.header_ok, false) AS header_ok,
+       CAST(coalesce(d.data_lines, 0) AS BIGINT) AS data_lines, CAST(coalesce(d.bad_lines, 0) AS BIGINT) AS bad_lines,
+       coalesce(d.bad_lines, 0) = 0 AS accepted
+FROM files LEFT JOIN hk USING (file_id) LEFT JOIN d USING (file_id)
+"""
+
+# Parsed data lines of accepted files.
+LANDING_ACCEPTED_ROWS_SQL = f"""
+WITH c AS ({LANDING_LINES_PARSED_SQL})
+SELECT * FROM c WHERE is_data
+  AND file_id NOT IN (SELECT file_id FROM c WHERE is_data AND NOT parses)
+"""
+
+LANDING_BATCH_SQL = f"""
+SELECT ticker, dnum, open, close, volume FROM (
+  SELECT ticker, CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT) AS dnum, open, close, volume,
+    row_number() OVER (PARTITION BY ticker, CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT)
+      ORDER BY landed_at DESC, file_id DESC, timestamp DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+               volume DESC NULLS LAST) AS rn
+  FROM ({LANDING_ACCEPTED_ROWS_SQL}) a
+) r WHERE rn = 1
+"""
+
+LOAD_LANDING_FILES_SQL = merge_sql(LANDING_BATCH_SQL)
+
+APPEND_HISTORY_CSV_SQL = f"""
+SELECT ticker, {as_utc('timestamp')} AS timestamp, open, close, volume FROM bar_store
+UNION ALL
+SELECT ticker, timestamp, open, close, volume FROM ({LANDING_ACCEPTED_ROWS_SQL}) a
+"""
+
+TRADE_BATCH_SQL = f"""
+SELECT ticker, CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT) AS dnum, open, close, volume
+FROM ({TRADE_DAILY_BARS_SQL}) t
+"""
+
+INGEST_TRADE_BARS_SQL = merge_sql(TRADE_BATCH_SQL)
+
+LAND_VENDOR_CSV_SQL = f"""
+SELECT request_id, ticker, make_timestamp(ms * 1000) AS timestamp, open, close,
+       CAST(coalesce(trunc(volume), 0) AS BIGINT) AS volume
+FROM ({VENDOR_BARS_SQL}) v
+"""
+
+EXPORT_DATED_BARS_SQL = f"""
+SELECT request_id, ticker, DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER) AS date, open, close, volume
+FROM ({VENDOR_BARS_SQL}) v
+"""
