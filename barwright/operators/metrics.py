@@ -94,7 +94,7 @@ def prediction_summary(pairs: DataFrame, actual: str | None = "actual", predicte
     return pairs.agg(*aggs)
 
 
-def _auc_from_cells(cells: DataFrame, order: list[str]) -> DataFrame:
+def _auc_from_cells(cells: DataFrame, order: list[str], extra: list[str] = ()) -> DataFrame:
     """Mann-Whitney area from per-cell class counts ordered by ``order``.
 
     Each cell contributes its positives times the negatives of all lower
@@ -110,16 +110,17 @@ def _auc_from_cells(cells: DataFrame, order: list[str]) -> DataFrame:
     within = cells.withColumn("_below_in", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
     # ``prefix`` has one row per bucket, at most AUC_BUCKETS rows: a proven bound.
     wins = within.join(F.broadcast(prefix), "_b", "left").select(
-        "_pos", "_neg",
+        "_pos", "_neg", *extra,
         (F.col("_pos") * (F.coalesce(F.col("_below_b"), F.lit(0)) + F.col("_below_in"))
          + F.lit(0.5) * F.col("_pos") * F.col("_neg")).alias("_w"))
     total = wins.agg(F.sum("_w").alias("_wins"),
                      F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("positives"),
-                     F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"))
+                     F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"),
+                     *[F.sum(c).alias(c) for c in extra])
     return total.select(
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
-        "positives", "negatives")
+        "positives", "negatives", *extra)
 
 
 def _score_buckets(scored: DataFrame, score: str, buckets: int, relative_error: float) -> Column:
@@ -131,6 +132,20 @@ def _score_buckets(scored: DataFrame, score: str, buckets: int, relative_error:
     return F.size(F.filter(arr, lambda b: b <= F.col(score)))
 
 
+def accuracy_and_auc(scored: DataFrame, score: str = "probability", label: str = "target",
+                     predicted: str = "prediction") -> DataFrame:
+    """Accuracy of ``predicted`` and exact ROC area of ``score`` in one pass: one row ``accuracy, auc``."""
+    data = scored.select(score, label, predicted)
+    per_score = data.groupBy(score).agg(
+        F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
+        F.sum((F.col(label) == 0).cast("long")).alias("_neg"),
+        F.sum((F.col(label) == F.col(predicted)).cast("long")).alias("_correct"))
+    cells = per_score.withColumn("_b", _score_buckets(per_score, score, AUC_BUCKETS, 1e-4))
+    out = _auc_from_cells(cells, [score], ["_correct"])
+    n = F.col("positives") + F.col("negatives")
+    return out.select(F.try_divide(F.col("_correct").cast("double"), n).alias("accuracy"), "auc")
+
+
 def roc_auc_exact(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked correctly, ties counting 1/2.
 

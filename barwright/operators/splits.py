@@ -1,22 +1,25 @@
 """Seeded train/test assignment that does not depend on row order or partitioning.
 
-Each row gets a 63-bit hash of ``(seed, ticker, timestamp)``. Within each
-class, the rows with the smallest hashes (ties by ticker, timestamp) go to
-the test side, as many as the class's share of ``ceil(test_share * n)``.
+Each row gets a 63-bit hash of ``(seed, key columns)``. Within each class
+(and each group, for per-group splits), the rows with the smallest hashes,
+ties by the key columns, go to the test side.
 
-Selecting the k smallest hashes exactly without sorting a whole class in one
-task: the top 16 hash bits define 65,536 buckets; rows are counted per
-(class, bucket) with a partial aggregation, running totals over those few
-counts locate the one boundary bucket per class, rows below it go to test,
-rows above it to train, and only rows inside the boundary bucket are ranked.
-Test counts per class are fixed in exact rational arithmetic, so that
-``ceil(0.3 * 10)`` is 3, not 4.
+How many: every group sends ``ceil(share * n)`` rows to test; each class first
+gets ``floor(share * n_c)`` and the few rows still needed go to the classes
+with the largest fractional remainders, so every class is within 1 of its
+exact share. The arithmetic is exact decimal arithmetic in Spark, so that
+``ceil(0.3 * 10)`` is 3, not 4, and nothing is collected to the driver.
+
+Which rows, without sorting a whole class in one task: the top 16 hash bits
+define 65,536 buckets; rows are counted per (group, class, bucket) with a
+partial aggregation; running totals over those counts locate the one boundary
+bucket per class; rows below it go to test, rows above it to train, and only
+the rows inside the boundary bucket are ranked.
 """
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,54 +29,47 @@ BUCKET_BITS = 16
 
 def _hash(seed: int, keys: list[str]):
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    return F.shiftrightunsigned(h, 1)  # non-negative, order-preserving as unsigned
-
+    return F.shiftrightunsigned(h, 1)  # non-negative, so signed order is the hash order
 
-def test_counts(class_rows: dict, test_share: float) -> dict:
-    """Test rows per class: total ``ceil(share * n)``, each within 1 of ``share * n_c``.
 
-    Every class first gets ``floor(share * n_c)``; the few rows still needed go
-    to the classes with the largest fractional remainders.
-    """
-    share = Fraction(str(test_share))
-    n = sum(class_rows.values())
-    total = math.ceil(share * n)
-    base = {c: math.floor(share * k) for c, k in class_rows.items()}
-    extra = total - sum(base.values())
-    by_remainder = sorted(class_rows, key=lambda c: (-(share * class_rows[c] - base[c]), str(c)))
-    for c in by_remainder[:extra]:
-        base[c] += 1
-    return base
+def test_counts(counts: DataFrame, share: Decimal, part: list[str]) -> DataFrame:
+    """Add ``_want`` (test rows) to per-class counts ``_nc`` of every group in ``part``."""
+    exact = F.lit(share).cast("decimal(20,10)") * F.col("_nc").cast("decimal(20,0)")
+    group = Window.partitionBy(*part) if part else Window.partitionBy()
+    total = F.ceil(F.lit(share).cast("decimal(20,10)") * F.sum("_nc").over(group).cast("decimal(20,0)"))
+    with_base = (counts.withColumn("_base", F.floor(exact).cast("long"))
+                 .withColumn("_rem", exact - F.floor(exact))
+                 .withColumn("_extra", total.cast("long") - F.sum("_base").over(group)))
+    by_rem = group.orderBy(F.col("_rem").desc(), F.col("_class").asc())
+    return (with_base.withColumn("_want", F.col("_base") + (F.row_number().over(by_rem) <= F.col("_extra")).cast("long"))
+            .drop("_base", "_rem", "_extra"))
 
 
 def assign_split(df: DataFrame, test_share: float, seed: int = 42, label: str | None = None,
-                 keys: tuple[str, ...] = ("ticker", "timestamp")) -> DataFrame:
-    """Add ``side`` ('train' or 'test'); stratified by ``label`` when given."""
-    keys = list(keys)
-    klass = F.col(label) if label else F.lit(0)
-    hashed = (df.withColumn("_class", klass)
+                 keys: tuple[str, ...] = ("ticker", "timestamp"), group: list[str] | None = None) -> DataFrame:
+    """Add ``side`` ('train' or 'test'); stratified by ``label`` and done per ``group`` when given."""
+    keys, part = list(keys), list(group or [])
+    share = Decimal(str(test_share))
+    hashed = (df.withColumn("_class", F.col(label) if label else F.lit(0))
               .withColumn("_h", _hash(seed, keys))
               .withColumn("_bucket", F.shiftright(F.col("_h"), 63 - BUCKET_BITS)))
-    counts = hashed.groupBy("_class", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    per_class = {r["_class"]: r["_n"] for r in counts.groupBy("_class").agg(F.sum("_n").alias("_n")).collect()}
-    wanted = test_counts(per_class, test_share)
-    want = F.create_map(*[x for c, k in wanted.items() for x in (F.lit(c), F.lit(k))]) if wanted else F.create_map()
+    cls = part + ["_class"]
+    counts = hashed.groupBy(*cls, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = test_counts(counts.groupBy(*cls).agg(F.sum("_n").alias("_nc")), share, part)
 
-    order = Window.partitionBy("_class").orderBy("_bucket")
-    bounds = (counts.withColumn("_after", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_before", F.col("_after") - F.col("_n"))
-              .withColumn("_want", want[F.col("_class")]))
-    # Per class, the bucket where the running count crosses the wanted test count.
-    boundary = (bounds.where((F.col("_before") < F.col("_want")) & (F.col("_after") >= F.col("_want")))
-                .select("_class", F.col("_bucket").alias("_edge"), (F.col("_want") - F.col("_before")).alias("_take")))
-    # One row per class at most: a proven bound for the broadcast.
-    joined = hashed.join(F.broadcast(boundary), "_class", "left")
+    order = Window.partitionBy(*cls).orderBy("_bucket")
+    running = (counts.join(wanted, cls)
+               .withColumn("_after", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_before", F.col("_after") - F.col("_n")))
+    boundary = (running.where((F.col("_before") < F.col("_want")) & (F.col("_after") >= F.col("_want")))
+                .select(*cls, F.col("_bucket").alias("_edge"), (F.col("_want") - F.col("_before")).alias("_take")))
+    joined = hashed.join(boundary, cls, "left")
     inside = F.coalesce(F.col("_bucket") == F.col("_edge"), F.lit(False))
     below = F.coalesce(F.col("_bucket") < F.col("_edge"), F.lit(False))
     decided = joined.where(~inside).withColumn("_test", below)
-    rank_w = Window.partitionBy("_class").orderBy("_h", *keys)
+    rank_w = Window.partitionBy(*cls).orderBy("_h", *keys)
     ranked = (joined.where(inside)
               .withColumn("_test", F.row_number().over(rank_w) <= F.col("_take")))
-    both = decided.unionByName(ranked)
-    return (both.withColumn("side", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
+    return (decided.unionByName(ranked)
+            .withColumn("side", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
             .drop("_class", "_h", "_bucket", "_edge", "_take", "_test"))
