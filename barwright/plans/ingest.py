@@ -111,7 +111,7 @@ def load_landing_file_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_trade_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored bar table after upserting daily bars rolled up from trades."""
-    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size"])
+    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size", "received_at"])
     return _run_upsert(spark, tables_dir, "ingest_trade_bars",
                        lambda path, seed: ingest_trade_bars(spark, path, trades, seed))
 

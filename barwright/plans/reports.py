@@ -66,7 +66,7 @@ def trade_backlog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_daily_bar_table(spark: SparkSession, tables_dir: str,
                           start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
     """Daily bars rolled up from the trade feed."""
-    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size"])
+    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size", "received_at"])
     return TR.trade_daily_bars(trades, start, end)
 
 
@@ -234,11 +234,15 @@ SELECT t.ticker, t.date, CAST(t.trades AS BIGINT) AS trades FROM t
 WHERE NOT EXISTS (SELECT 1 FROM bar_store b WHERE b.ticker = t.ticker AND {utc_date('b.timestamp')} = t.date)
 """
 
+# A trade is its earliest delivery.
+FIRST_DELIVERIES_SQL = """
+SELECT trade_id, ticker, ts, price, size, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY received_at) AS rn FROM trades) d
+WHERE rn = 1
+"""
+
 TRADE_DAILY_BARS_SQL = f"""
-WITH t AS (
-  SELECT trade_id, any_value(ticker) AS ticker, any_value(ts) AS ts, any_value(price) AS price,
-         any_value(size) AS size
-  FROM trades WHERE price IS NOT NULL GROUP BY trade_id),
+WITH t AS (SELECT * FROM ({FIRST_DELIVERIES_SQL}) f WHERE price IS NOT NULL),
 r AS (
   SELECT *, {utc_day('ts')} AS day,
     row_number() OVER (PARTITION BY ticker, {utc_day('ts')} ORDER BY ts, trade_id) AS rf,
@@ -259,8 +263,7 @@ WHERE rn = 1
 """
 
 LATE_TRADE_REPORT_SQL = f"""
-WITH t AS (SELECT trade_id, any_value(ticker) AS ticker, any_value(ts) AS ts, min(received_at) AS rec
-           FROM trades GROUP BY trade_id),
+WITH t AS (SELECT trade_id, ticker, ts, received_at AS rec FROM ({FIRST_DELIVERIES_SQL}) f),
 d AS (SELECT *, {utc_day('ts')} AS day,
         epoch_us(rec) >= ({utc_day('ts')} + 1) * 86400000000 AS late,
         (epoch_us(rec) - epoch_us(ts)) / 1000000.0 AS delay FROM t)

@@ -4,9 +4,10 @@ A trade counts only if its first delivery arrives before its day's deadline:
 the UTC midnight after the trade plus the lateness ``L``. The filter is a
 per-row test, so it is deterministic whatever the micro-batching.
 
-The deadline is also the event-time column. Deliveries are deduplicated on
-(trade_id, deadline) and bars are aggregated per (ticker, day, deadline), both
-stateful operators sharing one watermark of ``max(deadline) - (1 day + L)``.
+The deadline is also the event-time column. A trade is its earliest
+delivery: deliveries are reduced per (trade_id, deadline) with ``min_by`` on
+``received_at``, then bars are aggregated per (ticker, day, deadline). Both
+stateful aggregations share one watermark of ``max(deadline) - (1 day + L)``.
 Because the feed arrives in ``received_at`` order and a trade's deadline is at
 most ``1 day + L`` after its own time, every row behind that watermark would
 fail the deadline test anyway, so no counted trade is ever dropped as late,
@@ -41,16 +42,18 @@ def final_daily_bars(trades: DataFrame, lateness_hours: int = 24) -> DataFrame:
     hours = int(lateness_hours)
     deadline = utc_midnight(F.date_add(utc_date("ts"), 1)) + F.make_interval(hours=F.lit(hours))
     delay = f"{24 + hours} hours"
-    counted = (trades.select("trade_id", "ticker", "ts", "price", "size", "received_at",
+    in_time = (trades.select("trade_id", "ticker", "ts", "price", "size", "received_at",
                              utc_date("ts").alias("day"), deadline.alias("deadline"))
                .withWatermark("deadline", delay)
-               .where(F.col("received_at") < F.col("deadline"))
-               .dropDuplicates(["trade_id", "deadline"]))
+               .where(F.col("received_at") < F.col("deadline")))
+    first = F.min_by(F.struct("ticker", "day", "ts", "price", "size"), F.col("received_at"))
+    counted = (in_time.groupBy("trade_id", "deadline").agg(first.alias("t"))
+               .select("trade_id", "deadline", "t.*"))
     priced = F.col("price").isNotNull()
-    first = F.min(F.when(priced, F.struct("ts", "trade_id", "price")))
-    last = F.max(F.when(priced, F.struct("ts", "trade_id", "price")))
+    opening = F.min(F.when(priced, F.struct("ts", "trade_id", "price")))
+    closing = F.max(F.when(priced, F.struct("ts", "trade_id", "price")))
     bars = (counted.groupBy("ticker", "day", "deadline")
-            .agg(first.alias("f"), last.alias("l"),
+            .agg(opening.alias("f"), closing.alias("l"),
                  F.sum(F.when(priced, F.coalesce("size", F.lit(0)))).alias("v"),
                  F.count(F.when(priced, F.lit(1))).alias("n")))
     return bars.where(F.col("n") > 0).select(
