@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import bars as B
 from barwright.operators import features as FT
+from barwright.schemas import BAR_SCHEMA
 from barwright.session import job_dir
-from barwright.sources.sinks import write_parquet, write_sorted_csv
+from barwright.sources.sinks import read_csv, write_parquet, write_sorted_csv
 from barwright.sources.tables import read_bar_store, read_table
 
 
@@ -65,9 +66,6 @@ def watchlist_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sorted_bar_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export canonical bars as one headed CSV ordered by ticker and time; returns what was written."""
-    from barwright.schemas import BAR_SCHEMA
-    from barwright.sources.sinks import read_csv
-
     path = f"{job_dir(spark, 'export_sorted_bars')}/bars_csv"
     write_sorted_csv(load_canonical(spark, tables_dir), path, ["ticker", "timestamp"])
     return read_csv(spark, path, BAR_SCHEMA)

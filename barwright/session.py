@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+_LOCAL_ROOT: str | None = None
+
 
 def build_session(master: str = "local[*]", app_name: str = "barwright",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -44,20 +46,24 @@ def build_session(master: str = "local[*]", app_name: str = "barwright",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests) a fresh scratch folder
-    is created and registered as the checkpoint directory.
+    Spark checkpoints go to a per-application subfolder of it; tables, files
+    and models written by jobs go below the folder itself, so that a later
+    application (a scoring run after a training run) finds them. When the
+    session names no folder (local runs and tests) a scratch folder is created
+    for this process and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    local = tempfile.mkdtemp(prefix="barwright-", dir=os.environ.get("TMPDIR", "/tmp"))
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    global _LOCAL_ROOT
+    if _LOCAL_ROOT is None:
+        _LOCAL_ROOT = tempfile.mkdtemp(prefix="barwright-", dir=os.environ.get("TMPDIR", "/tmp"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_LOCAL_ROOT)
+    return _LOCAL_ROOT
 
 
 def job_dir(spark: SparkSession, name: str) -> str:

@@ -6,7 +6,7 @@ test) sees exactly the persisted rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ISO-8601 instants with an explicit offset ("Z" for UTC) for CSV output.
@@ -25,18 +25,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> int:
-    """Write ``df`` and return the number of rows written, observed during the write.
+    """Write ``df`` and return the number of rows written.
 
-    ``Observation`` collects the count as a side metric of the same job, so
-    the data is not scanned a second time just to report it.
+    The rows are checkpointed first (to the shared checkpoint folder), so the
+    count and the write read the same materialised rows and the upstream plan
+    runs once.
     """
-    obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode)
+    materialised = df.checkpoint()
+    rows = materialised.count()
+    writer = materialised.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return int(rows)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: list[str], single_file: bool = True) -> None:
