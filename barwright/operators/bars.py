@@ -93,3 +93,21 @@ def intraday_change_labels(bars: DataFrame) -> DataFrame:
         (F.col("close") - F.col("open")).alias("change"),
         F.when(F.col("close") > F.col("open"), 1).otherwise(0).cast("int").alias("winner"),
     )
+
+
+def conform_columns(df: DataFrame) -> DataFrame:
+    """Column names trimmed and lower-cased; checks the columns a feature job needs.
+
+    Requires ``timestamp`` and either ``return`` or both ``open`` and
+    ``close``; a supplied ``return`` or ``target`` column is kept as it is.
+    Raises ``ValueError`` otherwise.
+    """
+    names = [c.strip().lower() for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"columns collide after normalising: {names}")
+    conformed = df.toDF(*names)
+    if "timestamp" not in names:
+        raise ValueError("a timestamp column is required")
+    if "return" not in names and not {"open", "close"} <= set(names):
+        raise ValueError("either a return column or both open and close are required")
+    return conformed

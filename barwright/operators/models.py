@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -37,6 +38,7 @@ class ForestSettings:
     feature_subset: str = "3"
     min_instances_per_node: int = 2
     max_bins: int = 64
+    max_memory_mb: int = 512
 
 
 NEXT_DAY_FOREST = ForestSettings()
@@ -53,16 +55,28 @@ def forest_pipeline(features: list[str], settings: ForestSettings, label: str =
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=settings.num_trees, maxDepth=settings.max_depth,
         seed=settings.seed, featureSubsetStrategy=settings.feature_subset,
-        minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins)
+        minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
+        maxMemoryInMB=settings.max_memory_mb, cacheNodeIds=True)
     if weight:
         forest.setWeightCol(weight)
     return Pipeline(stages=[assembler, forest])
 
 
+# Training rows per input partition: each tree level is one pass over the
+# input with one task per partition, so small inputs get few partitions.
+ROWS_PER_PARTITION = 200_000
+
+
 def fit_forest(train: DataFrame, features: list[str], settings: ForestSettings,
-               label: str = "target") -> PipelineModel:
-    """Fit a forest with balanced class weights computed over ``train``."""
+               label: str = "target", rows: int | None = None) -> PipelineModel:
+    """Fit a forest with balanced class weights computed over ``train``.
+
+    ``rows`` (the training row count, when the caller knows it) sizes the
+    input partitions.
+    """
     weighted = M.with_class_weight(train, label)
+    if rows is not None:
+        weighted = weighted.coalesce(max(1, math.ceil(rows / ROWS_PER_PARTITION)))
     return forest_pipeline(features, settings, label).fit(weighted)
 
 
@@ -118,9 +132,17 @@ def load_manifest(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(f"{path}/manifest").first()[0])
 
 
-def run_concurrently(fn, items: list, max_workers: int = 4) -> list:
-    """Run independent Spark jobs from a few driver threads; Spark schedules their tasks together."""
+def run_concurrently(fn, items: list, max_workers: int | None = None) -> list:
+    """Run independent Spark jobs from driver threads; Spark schedules their tasks together.
+
+    The default concurrency is the cluster's parallelism, capped at 16 threads.
+    """
     if not items:
         return []
+    if max_workers is None:
+        from pyspark import SparkContext
+
+        sc = SparkContext.getOrCreate()
+        max_workers = min(16, sc.defaultParallelism)
     with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(items)))) as pool:
         return list(pool.map(fn, items))

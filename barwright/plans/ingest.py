@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwright.functions import utc_date, utc_midnight
 from barwright.operators import landing as L
 from barwright.operators import trades as TR
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
+from barwright.operators.coverage import ingest_plan
+from barwright.operators.joins import join_small
 from barwright.plans.reports import TRADE_DAILY_BARS_SQL, VENDOR_BARS_SQL
 from barwright.plans.sqlparts import as_utc, day_to_midnight, utc_day
 from barwright.schemas import BAR_COLUMNS
-from barwright.session import job_dir
+from barwright.session import checkpoint_root, job_dir
 from barwright.sources import sinks
 from barwright.sources.tables import read_bar_store, read_table
 
@@ -78,7 +81,7 @@ def append_history(spark: SparkSession, table_path: str, lines: DataFrame,
     if seed is not None:
         U.create_bar_table(spark, table_path, seed)
     rows = L.accepted_rows(lines).select(*BAR_COLUMNS)
-    appended = rows.withColumn(U.MONTH, F.date_format(U.utc_date("timestamp"), "yyyy-MM"))
+    appended = rows.withColumn(U.MONTH, F.date_format(utc_date("timestamp"), "yyyy-MM"))
     loaded = sinks.write_counted(appended, table_path, mode="append", partition_by=[U.MONTH])
     total = spark.read.parquet(table_path).count()
     return {"rows_loaded": loaded, "total_rows": total}
@@ -144,15 +147,32 @@ _DATED_CSV_SCHEMA = T.StructType([
 
 
 def land_vendor_csv(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
-    """Write one headed landing CSV per usable response with bars; return the rows written."""
-    sinks.write_csv_per_key(V.landing_rows(responses), path, "request_id")
+    """Write one headed landing CSV per usable response with bars; return the rows written.
+
+    The rows are checkpointed once, then written; the returned frame is that
+    checkpoint, so it holds exactly the written rows without re-reading
+    thousands of small files. ``read_landing_csv`` reads the files back.
+    """
+    rows = V.landing_rows(responses).checkpoint()
+    sinks.write_csv_per_key(rows, path, "request_id")
+    return rows
+
+
+def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landing CSV files written by ``land_vendor_csv``, with the response id from the folder name."""
     return sinks.read_csv(spark, path, _LANDING_CSV_SCHEMA).select(
         "request_id", "ticker", "timestamp", "open", "close", "volume")
 
 
 def export_dated_bars(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     """Write one headed dated CSV per usable response with bars; return the rows written."""
-    sinks.write_csv_per_key(V.dated_rows(responses), path, "request_id")
+    rows = V.dated_rows(responses).checkpoint()
+    sinks.write_csv_per_key(rows, path, "request_id")
+    return rows
+
+
+def read_dated_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Dated CSV files written by ``export_dated_bars``."""
     return sinks.read_csv(spark, path, _DATED_CSV_SCHEMA).select(
         "request_id", "ticker", "date", "open", "close", "volume")
 
@@ -160,12 +180,14 @@ def export_dated_bars(spark: SparkSession, responses: DataFrame, path: str) -> D
 def land_vendor_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing CSV rows of every usable vendor response, as written to per-response files."""
     responses = read_table(spark, tables_dir, "agg_responses")
+    checkpoint_root(spark)
     return land_vendor_csv(spark, responses, f"{job_dir(spark, 'land_vendor_csv')}/landing")
 
 
 def export_dated_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated CSV rows of every usable vendor response, as written to per-response files."""
     responses = read_table(spark, tables_dir, "agg_responses")
+    checkpoint_root(spark)
     return export_dated_bars(spark, responses, f"{job_dir(spark, 'export_dated_bars')}/dated")
 
 
@@ -288,3 +310,47 @@ EXPORT_DATED_BARS_SQL = f"""
 SELECT request_id, ticker, DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER) AS date, open, close, volume
 FROM ({VENDOR_BARS_SQL}) v
 """
+
+
+# --- The daily ingest: plan, roll up only the planned days, upsert ------------
+
+
+def planned_trades(trades: DataFrame, plan: DataFrame) -> DataFrame:
+    """Trades of planned tickers inside each ticker's planned day range.
+
+    The plan holds one row per watchlist ticker: it is broadcast after its
+    size is checked (or joined with salting beyond the bound), and the range
+    test on the trade time runs before the trades are shuffled.
+    """
+    ranges = plan.where(F.col("range_start").isNotNull()).select(
+        "ticker",
+        utc_midnight("range_start").alias("_from"),
+        utc_midnight(F.date_add("range_end", 1)).alias("_to"))
+    return (join_small(trades, ranges, ["ticker"])
+            .where((F.col("ts") >= F.col("_from")) & (F.col("ts") < F.col("_to")))
+            .drop("_from", "_to"))
+
+
+def daily_ingest(spark: SparkSession, table_path: str, watchlist: DataFrame, trades: DataFrame,
+                 as_of=None, seed: DataFrame | None = None) -> dict:
+    """Plan the days each active watchlist ticker needs, roll those days up from trades, upsert them.
+
+    Tickers without stored bars are backfilled over their configured range;
+    covered tickers load yesterday if it is missing. Returns the plan size and
+    the upsert's audit (rows loaded, total rows).
+    """
+    if seed is not None:
+        U.create_bar_table(spark, table_path, seed)
+    plan = ingest_plan(watchlist, U.read_bar_table(spark, table_path), as_of).checkpoint()
+    report = U.upsert_bars(spark, table_path, trade_batch(planned_trades(trades, plan)))
+    report["planned_tickers"] = plan.where(F.col("range_start").isNotNull()).count()
+    return report
+
+
+def daily_ingest_table(spark: SparkSession, tables_dir: str, as_of="2025-01-01") -> DataFrame:
+    """The stored bar table after one planned daily ingest from trades as of ``as_of``."""
+    path = f"{job_dir(spark, 'daily_ingest')}/bars"
+    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size", "received_at"])
+    watchlist = read_table(spark, tables_dir, "watchlist")
+    daily_ingest(spark, path, watchlist, trades, as_of, read_bar_store(spark, tables_dir))
+    return U.read_bar_table(spark, path)

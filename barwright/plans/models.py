@@ -71,7 +71,7 @@ def train_next_day_forest(spark: SparkSession, features: DataFrame, model_path:
     split = assign_split(labelled, test_share, seed, label="target").checkpoint()
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
     n_test = test.count()
-    model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings)
+    model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings, rows=n - n_test)
     MD.save_model(spark, model, model_path, {
         "feature_columns": FT.NEXT_DAY_FEATURES, "model_type": "RandomForestClassifier",
         "n_estimators": settings.num_trees, "class_weight": "balanced"})
@@ -147,7 +147,7 @@ def research_same_day_forest(spark: SparkSession, bars: DataFrame, out_dir: str,
     split = assign_split(feats, 0.2, 42, label="target").checkpoint()
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
     n_test = test.count()
-    model = MD.fit_forest(train, FT.SAME_DAY_FEATURES, settings)
+    model = MD.fit_forest(train, FT.SAME_DAY_FEATURES, settings, rows=total - n_test)
     MD.save_model(spark, model, out_dir, {
         "feature_columns": FT.SAME_DAY_FEATURES, "model_type": "RandomForestClassifier",
         "n_estimators": settings.num_trees, "class_weight": "balanced"})
@@ -256,12 +256,12 @@ def winner_logistic_scores(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 def per_ticker_forests(spark: SparkSession, features: DataFrame, out_dir: str,
                        settings: MD.ForestSettings = MD.NEXT_DAY_FOREST, min_rows: int = MIN_TRAINING_ROWS,
-                       max_concurrent: int = 4) -> DataFrame:
+                       max_concurrent: int | None = None) -> DataFrame:
     """One next-day forest per ticker with at least ``min_rows`` labelled rows.
 
     Splits are stratified within each ticker in one distributed pass; the
-    fits are independent MLlib jobs submitted from a few driver threads, so
-    their tasks share the cluster. Each model is saved under
+    fits are independent MLlib jobs submitted from driver threads, so their
+    tasks share the cluster. Each model is saved under
     ``out_dir/models/<ticker>``. Returns one row per trained ticker.
     """
     checkpoint_root(spark)
@@ -276,10 +276,11 @@ def per_ticker_forests(spark: SparkSession, features: DataFrame, out_dir: str,
     def fit_one(ticker: str):
         rows = split.where(F.col("ticker") == ticker)
         train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
-        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings)
+        n_train = train.count()
+        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings, rows=n_train)
         model.write().overwrite().save(f"{out_dir}/models/{ticker}")
         m = MD.holdout_metrics(MD.score(model, test)).first()
-        return (ticker, m.accuracy, m.auc, train.count(), test.count())
+        return (ticker, m.accuracy, m.auc, n_train, test.count())
 
     results = MD.run_concurrently(fit_one, tickers, max_concurrent)
     return spark.createDataFrame(results, "ticker string, accuracy double, auc double, n_train long, n_test long")
@@ -293,7 +294,8 @@ def per_ticker_forest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def walk_forward(spark: SparkSession, features: DataFrame, settings: MD.ForestSettings = MD.NEXT_DAY_FOREST,
-                 warmup_months: int = 3, min_rows: int = MIN_TRAINING_ROWS, max_concurrent: int = 4) -> DataFrame:
+                 warmup_months: int = 3, min_rows: int = MIN_TRAINING_ROWS,
+                 max_concurrent: int | None = None) -> DataFrame:
     """Train on all months before each month, test on that month, for every month after the warm-up.
 
     Each ticker's last row before the test month is left out of training,
@@ -314,7 +316,7 @@ def walk_forward(spark: SparkSession, features: DataFrame, settings: MD.ForestSe
         if n_train < min_rows:
             return None
         test = labelled.where(F.col("month") == F.lit(month))
-        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings)
+        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings, rows=n_train)
         m = MD.holdout_metrics(MD.score(model, test)).first()
         return (month, n_train, test.count(), m.accuracy, m.auc)
 

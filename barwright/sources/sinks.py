@@ -58,14 +58,18 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str], single_file: bo
      .csv(path))
 
 
-def write_csv_per_key(df: DataFrame, path: str, key: str) -> None:
+def write_csv_per_key(df: DataFrame, path: str, key: str, partitions: int | None = None) -> None:
     """One headed CSV file per value of ``key`` under ``path/<key>=<value>/``.
 
-    Rows are clustered by key first so each key is written by one task into
-    one file, and dynamic partition overwrite replaces only the files of the
-    keys present, leaving other keys' earlier files in place.
+    Rows are clustered by key so each key is written by one task into one
+    file, and dynamic partition overwrite replaces only the files of the keys
+    present, leaving other keys' earlier files in place. The partition count
+    is explicit (default: the cluster's parallelism), so adaptive execution
+    cannot merge a small shuffle into one task that would then create every
+    file in sequence.
     """
-    (df.repartition(key).sortWithinPartitions(key)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    (df.repartition(n, key).sortWithinPartitions(key)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)
@@ -84,3 +88,18 @@ def read_csv(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") ->
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV and infer the column types (exploration only)."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
+def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    """Save ``df`` as the catalog table ``catalog.schema.table`` (or ``schema.table``).
+
+    The schema is created if it does not exist. A name without a schema part
+    is rejected, so a job never writes to whatever schema happens to be current.
+    """
+    parts = name.split(".")
+    if len(parts) not in (2, 3) or not all(p.strip() for p in parts):
+        raise ValueError(f"table name must be schema.table or catalog.schema.table, got {name!r}")
+    spark = df.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(parts[:-1])}")
+    df.write.mode(mode).saveAsTable(name)
+    return spark.table(name)

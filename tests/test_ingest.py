@@ -118,3 +118,22 @@ def test_vendor_batches_apply_in_fetch_order_and_skip_unusable(spark):
     assert [(r.ticker, r.day, r.close) for r in got] == [("SPY", dt.date(2025, 9, 29), 20.0)]
     checks = {r.request_id: r for r in V.response_check(responses).collect()}
     assert checks["c"].bars == 0 and checks["d"].bars == 0
+
+
+def test_landing_csv_round_trip_one_file_per_response(spark, scratch):
+    from barwright.plans.ingest import land_vendor_csv, read_landing_csv
+
+    ms = 1759118400000
+    parts = [response(spark, "r1", "SPY", "OK", dt.datetime(2025, 9, 30), [(ms, 1.0, 2.0, 12.9), (ms, 1.0, 2.0, 12.9)]),
+             response(spark, "r2", "QQQ", "DELAYED", dt.datetime(2025, 9, 30), [(ms, 3.0, 4.0, None)]),
+             response(spark, "r3", "QQQ", "ERROR", dt.datetime(2025, 9, 30), None)]
+    responses = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    path = os.path.join(scratch, f"landing-{uuid.uuid4().hex}")
+    written = sorted(land_vendor_csv(spark, responses, path).collect())
+    assert sorted(read_landing_csv(spark, path).collect()) == written
+    assert sorted(n for n in os.listdir(path) if n.startswith("request_id=")) == ["request_id=r1", "request_id=r2"]
+    for rid in ("r1", "r2"):
+        files = [f for f in os.listdir(f"{path}/request_id={rid}") if f.endswith(".csv")]
+        assert len(files) == 1
+        with open(f"{path}/request_id={rid}/{files[0]}") as fh:
+            assert fh.readline().strip() == "ticker,timestamp,open,close,volume"
