@@ -42,14 +42,12 @@ def collapse_daily(bars: DataFrame, order: list[str] | None = None) -> DataFrame
 def canonical_bars(bar_store: DataFrame) -> DataFrame:
     """Clean stored bars: NaN as NULL, one bar per ticker and UTC day at midnight.
 
-    The stored table holds about one row per ticker and day, so the rows are
-    clustered by ticker once: that single shuffle serves both the daily
-    collapse here and the per-ticker windows of the feature jobs downstream
-    (hash partitioning on ticker satisfies both), instead of two shuffles.
+    Repeated rows are collapsed by a partial aggregation before anything is
+    shuffled, so even a day stored a million times moves as one row per map
+    task; the per-ticker windows downstream then shuffle only the clean bars.
     Idempotent: applied to its own output it returns the same rows.
     """
-    clean = bars_nan_as_null(bar_store.select(*BAR_COLUMNS)).repartition("ticker")
-    return collapse_daily(clean)
+    return collapse_daily(bars_nan_as_null(bar_store.select(*BAR_COLUMNS)))
 
 
 def latest_bars_per_ticker(bars: DataFrame, n: int | None = 1000) -> DataFrame:

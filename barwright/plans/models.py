@@ -189,13 +189,23 @@ def research_feature_importance(spark: SparkSession, tables_dir: str) -> DataFra
 # --- logistic baseline ------------------------------------------------------------
 
 
+def format_report(rows) -> str:
+    """A classification report as aligned text, one line per label."""
+    def num(v):
+        return "" if v is None else f"{v:.4f}"
+
+    lines = [f"{'':>12} {'precision':>9} {'recall':>9} {'f1':>9} {'support':>9}"]
+    lines += [f"{r.label:>12} {num(r.precision):>9} {num(r.recall):>9} {num(r.f1):>9} {r.support:>9}" for r in rows]
+    return "\n".join(lines)
+
+
 def train_winner_logistic(spark: SparkSession, bars: DataFrame, model_path: str,
-                          test_share: float = 0.2, seed: int = 42) -> DataFrame:
+                          test_share: float = 0.2, seed: int = 42, print_report: bool = True) -> DataFrame:
     """Win rate, then a logistic model of the up-day label on the intraday change.
 
     The label is the sign of the feature, so a positive coefficient and
     accuracy near 1 are expected. The hold-out classification report is
-    logged and written beside the model.
+    written beside the model and printed.
     """
     checkpoint_root(spark)
     rows = (B.intraday_change_labels(bars).where(F.col("change").isNotNull())
@@ -212,8 +222,10 @@ def train_winner_logistic(spark: SparkSession, bars: DataFrame, model_path: str,
     report = M.classification_report(scored.select(F.col("winner").alias("actual"),
                                                    F.col("prediction").alias("predicted")))
     report_table = write_parquet(report, f"{model_path}/holdout_report")
-    for r in report_table.collect():
-        log.info("%-12s precision=%s recall=%s f1=%s support=%s", r.label, r.precision, r.recall, r.f1, r.support)
+    text = format_report(report_table.collect())
+    log.info("hold-out classification report\n%s", text)
+    if print_report:
+        print(text)
     lr = model.stages[-1]
     accuracy = scored.agg(F.avg((F.col("winner") == F.col("prediction")).cast("double"))).first()[0]
     return S.win_rate(bars).select(
