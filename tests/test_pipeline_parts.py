@@ -71,3 +71,21 @@ def test_daily_ingest_loads_only_planned_days(spark, scratch):
     assert again["planned_tickers"] == 0 and again["rows_loaded"] == 0
     assert sorted((r.ticker, r.timestamp, r.close) for r in U.read_bar_table(spark, path).collect()) == [
         (a, b, d) for a, b, _, d, _ in got]
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    big = spark.range(3000).select(F.lit("HOT").alias("ticker"), F.col("id").alias("n"))
+    small = spark.createDataFrame([("HOT", "h")], "ticker string, tag string")
+    # Keep the shuffle as planned: no runtime merging of small partitions, no automatic broadcast.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_small(big, small, ["ticker"], max_broadcast_rows=0, salt_buckets=8)
+        tasks = joined.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert joined.count() == 3000 and tasks > 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
