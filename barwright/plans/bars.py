@@ -13,6 +13,7 @@ from barwright.sources.tables import read_bar_store, read_table
 
 
 def load_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical bar series of the stored table, computed on the fly (nothing written)."""
     return B.canonical_bars(read_bar_store(spark, tables_dir))
 
 
