@@ -26,13 +26,13 @@ from barwright.operators import stats as S
 from barwright.operators.splits import assign_split
 from barwright.plans.bars import load_canonical
 from barwright.plans.evaluation import MIN_TRAINING_ROWS
+from barwright.schemas import PREDICTION_COLUMNS
 from barwright.session import checkpoint_root, job_dir
 from barwright.sources import storage
 from barwright.sources.sinks import write_parquet, write_sorted_csv
 
 log = logging.getLogger(__name__)
 
-PREDICTION_COLUMNS = ["timestamp", "ticker", "prediction", "probability", "actual_return", "load_date"]
 
 
 def model_home(spark: SparkSession, name: str, tables_dir: str) -> str:

@@ -70,8 +70,5 @@ WATCHLIST_SCHEMA = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
-# The landing CSV layout written by the fetch task and read by the load task:
-# read by position, header skipped, volume always as double.
-LANDING_CSV_SCHEMA = BAR_SCHEMA
-
+# Columns of a prediction table, in order.
 PREDICTION_COLUMNS = ["timestamp", "ticker", "prediction", "probability", "actual_return", "load_date"]

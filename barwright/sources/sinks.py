@@ -7,7 +7,6 @@ test) sees exactly the persisted rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # ISO-8601 instants with an explicit offset ("Z" for UTC) for CSV output.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"

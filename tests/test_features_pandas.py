@@ -33,7 +33,7 @@ def full(series: pd.Series, n: int, fn: str) -> pd.Series:
     return getattr(series.rolling(n, min_periods=n), fn)()
 
 
-def reference(g: pd.DataFrame) -> pd.DataFrame:
+def pandas_statement(g: pd.DataFrame) -> pd.DataFrame:
     g = g.sort_values("timestamp").reset_index(drop=True)
     c, v = g.close.ffill(), g.volume.ffill()
     out = g.copy()
@@ -62,7 +62,7 @@ def test_indicators_equal_pandas_statement(spark):
     rows = random_bars()
     got = FT.indicators(spark.createDataFrame(rows, BARS)).toPandas()
     frame = pd.DataFrame(rows, columns=["ticker", "timestamp", "open", "close", "volume"])
-    want = pd.concat([reference(g) for _, g in frame.groupby("ticker")], ignore_index=True)
+    want = pd.concat([pandas_statement(g) for _, g in frame.groupby("ticker")], ignore_index=True)
     got = got.sort_values(["ticker", "timestamp"]).reset_index(drop=True)
     want = want.sort_values(["ticker", "timestamp"]).reset_index(drop=True)
     assert len(got) == len(want)
