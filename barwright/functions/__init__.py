@@ -4,6 +4,7 @@ from barwright.functions.numeric import full_window, nan_to_null, relative_chang
 from barwright.functions.time import (
     epoch_millis_to_instant,
     iso_date_text,
+    parse_timestamp,
     utc_date,
     utc_midnight,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "full_window",
     "iso_date_text",
     "nan_to_null",
+    "parse_timestamp",
     "relative_change",
     "utc_date",
     "utc_midnight",

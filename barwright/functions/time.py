@@ -39,3 +39,12 @@ def epoch_millis_to_instant(ms: str | Column) -> Column:
 def iso_date_text(day: str | Column) -> Column:
     """A date as ``YYYY-MM-DD`` text."""
     return F.date_format(_col(day), "yyyy-MM-dd")
+
+
+def parse_timestamp(text: str | Column) -> Column:
+    """Text to a timestamp with Spark's ISO-8601 parser; text that is not a time is an error.
+
+    ``to_timestamp`` raises on unparseable input when ANSI mode is on (the
+    default), so bad rows stop the job instead of turning into NULLs.
+    """
+    return F.to_timestamp(_col(text))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions import utc_date, utc_midnight
+from barwright.functions import parse_timestamp, utc_date, utc_midnight
 from barwright.schemas import BAR_COLUMNS
 from barwright.sources.tables import bars_nan_as_null
 
@@ -98,7 +98,8 @@ def conform_columns(df: DataFrame) -> DataFrame:
 
     Requires ``timestamp`` and either ``return`` or both ``open`` and
     ``close``; a supplied ``return`` or ``target`` column is kept as it is.
-    Raises ``ValueError`` otherwise.
+    Raises ``ValueError`` otherwise. A text ``timestamp`` is parsed, and text
+    that is not a time fails the job.
     """
     names = [c.strip().lower() for c in df.columns]
     if len(set(names)) != len(names):
@@ -108,4 +109,6 @@ def conform_columns(df: DataFrame) -> DataFrame:
         raise ValueError("a timestamp column is required")
     if "return" not in names and not {"open", "close"} <= set(names):
         raise ValueError("either a return column or both open and close are required")
+    if dict(conformed.dtypes)["timestamp"] == "string":
+        conformed = conformed.withColumn("timestamp", parse_timestamp("timestamp"))
     return conformed

@@ -26,6 +26,11 @@ def test_conform_columns(spark):
         B.conform_columns(spark.createDataFrame([(1.0, 2.0)], "open double, close double"))
     kept = B.conform_columns(spark.createDataFrame([(1, 0.1, 1)], "TIMESTAMP int, Return double, target int"))
     assert kept.columns == ["timestamp", "return", "target"]
+    text = spark.createDataFrame([("2024-09-03T00:00:00Z", 1.0, 2.0)], "Timestamp string, open double, close double")
+    assert B.conform_columns(text).first().timestamp == dt.datetime(2024, 9, 3)
+    bad = spark.createDataFrame([("yesterday", 1.0, 2.0)], "timestamp string, open double, close double")
+    with pytest.raises(Exception):
+        B.conform_columns(bad).collect()
 
 
 def test_save_table_requires_a_schema(spark):
