@@ -95,7 +95,8 @@ def score_all_bars(bars: DataFrame, model_path: str, as_of=None) -> DataFrame:
     return _predictions(MD.score(MD.load_model(model_path), FT.next_day_features(bars)), as_of)
 
 
-def _ensure_next_day_model(spark: SparkSession, tables_dir: str) -> str:
+def ensure_next_day_model(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the saved next-day forest for a table folder, training it first if there is none."""
     path = model_home(spark, "next_day_forest", tables_dir)
     if not storage.exists(spark, f"{path}/manifest/_SUCCESS"):
         train_next_day_forest(spark, FT.next_day_features(load_canonical(spark, tables_dir)), path).collect()
@@ -111,7 +112,7 @@ def next_day_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_day_forest_scores(spark: SparkSession, tables_dir: str, as_of=None, n: int = 1000) -> DataFrame:
     """Replace the prediction table with scores of each ticker's recent bars; also write a CSV."""
-    model = _ensure_next_day_model(spark, tables_dir)
+    model = ensure_next_day_model(spark, tables_dir)
     out = job_dir(spark, "score_next_day_forest")
     preds = score_recent_bars(load_canonical(spark, tables_dir), model, as_of, n)
     table = write_parquet(preds, f"{out}/predictions")
@@ -121,7 +122,7 @@ def next_day_forest_scores(spark: SparkSession, tables_dir: str, as_of=None, n:
 
 def all_bar_forest_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Write predictions of the saved next-day forest for every bar's features."""
-    model = _ensure_next_day_model(spark, tables_dir)
+    model = ensure_next_day_model(spark, tables_dir)
     out = job_dir(spark, "score_all_bars_forest")
     return write_parquet(score_all_bars(load_canonical(spark, tables_dir), model, as_of), f"{out}/predictions")
 
