@@ -134,13 +134,18 @@ def _score_buckets(scored: DataFrame, score: str, buckets: int, relative_error:
 
 def accuracy_and_auc(scored: DataFrame, score: str = "probability", label: str = "target",
                      predicted: str = "prediction") -> DataFrame:
-    """Accuracy of ``predicted`` and exact ROC area of ``score`` in one pass: one row ``accuracy, auc``."""
+    """Accuracy of ``predicted`` and exact ROC area of a probability in one pass: one row ``accuracy, auc``.
+
+    Probabilities lie in [0, 1], so the buckets that localise the running sums
+    are fixed-width slices of that interval and need no quantile pass.
+    """
     data = scored.select(score, label, predicted)
     per_score = data.groupBy(score).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
         F.sum((F.col(label) == 0).cast("long")).alias("_neg"),
         F.sum((F.col(label) == F.col(predicted)).cast("long")).alias("_correct"))
-    cells = per_score.withColumn("_b", _score_buckets(per_score, score, AUC_BUCKETS, 1e-4))
+    bucket = F.least(F.floor(F.col(score) * AUC_BUCKETS), F.lit(AUC_BUCKETS - 1)).cast("int")
+    cells = per_score.withColumn("_b", bucket)
     out = _auc_from_cells(cells, [score], ["_correct"])
     n = F.col("positives") + F.col("negatives")
     return out.select(F.try_divide(F.col("_correct").cast("double"), n).alias("accuracy"), "auc")

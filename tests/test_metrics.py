@@ -101,3 +101,12 @@ def test_approximate_quantiles_stay_within_rank_bound(spark):
     for q, got in ((0.05, r.q05), (0.5, r.q50), (0.95, r.q95)):
         ranks = [i + 1 for i, v in enumerate(values) if v == got]
         assert ranks and min(abs(k - math.ceil(q * len(values))) for k in ranks) <= 0.01 * len(values) + 1
+
+
+def test_accuracy_and_auc_of_probabilities(spark):
+    rng = random.Random(9)
+    rows = [(min(1.0, max(0.0, round(rng.random() * 0.6 + 0.3 * y, 3))), y) for y in (rng.randint(0, 1) for _ in range(500))]
+    df = spark.createDataFrame([(p, y, int(p > 0.5)) for p, y in rows], "probability double, target int, prediction int")
+    got = M.accuracy_and_auc(df).first()
+    assert got.auc == pytest.approx(brute_auc(rows), abs=1e-12)
+    assert got.accuracy == pytest.approx(sum(int(p > 0.5) == y for p, y in rows) / len(rows))
