@@ -25,6 +25,7 @@ def scratch() -> str:
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = build_session("local[4]", "barwright-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
+                            extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+                                   "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     yield session
     session.stop()
