@@ -281,9 +281,11 @@ def per_ticker_forests(spark: SparkSession, features: DataFrame, out_dir: str,
     labelled = features.where(F.col("target").isNotNull()).select(
         "ticker", "timestamp", *FT.NEXT_DAY_FEATURES, "target")
     counts = labelled.groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    split = (assign_split(labelled.join(counts.select("ticker"), "ticker", "left_semi"), 0.3, 42,
-                          label="target", group=["ticker"])
-             .checkpoint())
+    eligible = labelled.join(counts.select("ticker"), "ticker", "left_semi")
+    # Written partitioned by ticker, so each fit reads only its own ticker's folder.
+    (assign_split(eligible, 0.3, 42, label="target", group=["ticker"])
+     .repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/split"))
+    split = spark.read.parquet(f"{out_dir}/split")
     tickers = [r.ticker for r in counts.select("ticker").orderBy("ticker").collect()]
 
     def fit_one(ticker: str):
