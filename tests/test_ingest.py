@@ -137,3 +137,13 @@ def test_landing_csv_round_trip_one_file_per_response(spark, scratch):
         assert len(files) == 1
         with open(f"{path}/request_id={rid}/{files[0]}") as fh:
             assert fh.readline().strip() == "ticker,timestamp,open,close,volume"
+
+
+def test_an_unfinished_table_creation_is_reported(spark, scratch):
+    import pytest
+
+    path = os.path.join(scratch, f"bars-{uuid.uuid4().hex}")
+    os.makedirs(f"{path}/month=2024-01")
+    seed = spark.createDataFrame([("A", d(1), 1.0, 1.0, 1.0)], BARS)
+    with pytest.raises(RuntimeError):
+        U.create_bar_table(spark, path, seed)
