@@ -6,6 +6,7 @@ from barwright.functions.time import (
     iso_date_text,
     parse_timestamp,
     utc_date,
+    utc_today,
     utc_midnight,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "parse_timestamp",
     "relative_change",
     "utc_date",
+    "utc_today",
     "utc_midnight",
 ]

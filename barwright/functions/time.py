@@ -48,3 +48,8 @@ def parse_timestamp(text: str | Column) -> Column:
     default), so bad rows stop the job instead of turning into NULLs.
     """
     return F.to_timestamp(_col(text))
+
+
+def utc_today() -> Column:
+    """Today's date in UTC, whatever the session time zone."""
+    return utc_date(F.current_timestamp())

@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwright.functions import utc_date
+from barwright.functions import utc_date, utc_today
 from barwright.operators import bars as B
 from barwright.operators import features as FT
 from barwright.operators import metrics as M
@@ -42,7 +42,7 @@ def model_home(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 def _as_of(as_of: dt.date | str | None):
     if as_of is None:
-        return F.current_date()
+        return utc_today()
     return F.lit(dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.functions import utc_date
+from barwright.functions import utc_date, utc_today
 from barwright.operators import bars as B
 from barwright.operators import features as FT
 from barwright.operators import models as MD
@@ -50,7 +50,7 @@ def rescore_since(spark: SparkSession, table_path: str, model_path: str, predict
     scored = MD.score(MD.load_model(model_path), feats)
     fresh = scored.select("timestamp", "ticker", "prediction", "probability",
                           F.col("return").alias("actual_return"),
-                          (F.current_date() if as_of is None else F.lit(as_of)).cast("date").alias("load_date"))
+                          (utc_today() if as_of is None else F.lit(as_of)).cast("date").alias("load_date"))
     if not storage.exists(spark, predictions_path):
         return fresh
     kept = (spark.read.parquet(predictions_path).select(*PREDICTION_COLUMNS).join(since, "ticker")
