@@ -16,6 +16,7 @@ MODULES = {"bars": bars, "ingest": ingest, "reports": reports, "evaluation": eva
 
 
 def available_jobs() -> dict:
+    """Public ``(spark, tables_dir)`` functions of the plan modules, by ``module.function`` name."""
     jobs = {}
     for module_name, module in MODULES.items():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -28,6 +29,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m barwright", description=__doc__)
     parser.add_argument("job", help="job name such as bars.next_day_feature_table, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder of <table>.parquet datasets")

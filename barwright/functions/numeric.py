@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 
 def nan_to_null(c: str | Column) -> Column:
+    """NaN as NULL, other values unchanged."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 

@@ -20,6 +20,7 @@ SALT_BUCKETS = 64
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                max_broadcast_rows: int = MAX_BROADCAST_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``big`` with ``small`` on ``on``: broadcast when ``small`` is within the row bound, salted otherwise."""
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))

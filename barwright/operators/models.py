@@ -51,6 +51,7 @@ class TrainingRefused(ValueError):
 
 def forest_pipeline(features: list[str], settings: ForestSettings, label: str = "target",
                     weight: str | None = "weight") -> Pipeline:
+    """Feature assembly and a random forest, weighted by ``weight`` when given."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=settings.num_trees, maxDepth=settings.max_depth,
@@ -125,10 +126,12 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, manifest: d
 
 
 def load_model(path: str) -> PipelineModel:
+    """The pipeline saved by ``save_model`` under ``path``."""
     return PipelineModel.load(f"{path}/model")
 
 
 def load_manifest(spark: SparkSession, path: str) -> dict:
+    """The manifest saved beside a model."""
     return json.loads(spark.read.text(f"{path}/manifest").first()[0])
 
 

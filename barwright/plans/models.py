@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 
 
 def model_home(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where the jobs over ``tables_dir`` keep the model called ``name``."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/models/{name}/{key}"
 

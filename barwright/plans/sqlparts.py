@@ -16,6 +16,7 @@ def utc_date(col: str) -> str:
 
 
 def day_to_date(day: str) -> str:
+    """Calendar date of an epoch day number."""
     return f"(DATE '1970-01-01' + CAST({day} AS INTEGER))"
 
 

@@ -15,6 +15,7 @@ CSV_DATE_FORMAT = "yyyy-MM-dd"
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,10 +14,12 @@ from barwright.schemas import BAR_COLUMNS
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet dataset of table ``name`` in a table folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """A table of a table folder, reduced to ``columns`` when given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 

@@ -31,6 +31,7 @@ from barwright.schemas import TRADE_SCHEMA
 
 
 def trade_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Trade reports arriving as Parquet files, read with the explicit trade schema."""
     reader = spark.readStream.schema(TRADE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
