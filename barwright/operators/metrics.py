@@ -182,3 +182,20 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
         F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
         F.sum((F.col(label) == 0).cast("long")).alias("_neg")))
     return _auc_from_cells(cells.withColumn("_k", F.col("_b")), ["_k"])
+
+
+def calibration(scored: DataFrame, probability: str = "probability", label: str = "target",
+                bins: int = 10) -> DataFrame:
+    """Predictions grouped into equal-width probability bins against the observed share of positives.
+
+    One row per non-empty bin: its bounds, rows, mean predicted probability
+    and observed positive rate. A well-calibrated model has the two close.
+    """
+    b = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).cast("int")
+    return (scored.where(F.col(label).isNotNull() & F.col(probability).isNotNull())
+            .groupBy(b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(probability).alias("mean_probability"),
+                 F.avg(F.col(label).cast("double")).alias("observed_rate"))
+            .select("bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                    ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+                    "rows", "mean_probability", "observed_rate"))

@@ -128,6 +128,13 @@ def all_bar_forest_scores(spark: SparkSession, tables_dir: str, as_of=None) -> D
     return write_parquet(score_all_bars(load_canonical(spark, tables_dir), model, as_of), f"{out}/predictions")
 
 
+def next_day_forest_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of the saved next-day forest over every labelled feature row, by probability decile."""
+    model = ensure_next_day_model(spark, tables_dir)
+    labelled = FT.next_day_features(load_canonical(spark, tables_dir)).where(F.col("target").isNotNull())
+    return M.calibration(MD.score(MD.load_model(model), labelled))
+
+
 # --- same-day research forest ----------------------------------------------------
 
 

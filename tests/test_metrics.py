@@ -110,3 +110,18 @@ def test_accuracy_and_auc_of_probabilities(spark):
     got = M.accuracy_and_auc(df).first()
     assert got.auc == pytest.approx(brute_auc(rows), abs=1e-12)
     assert got.accuracy == pytest.approx(sum(int(p > 0.5) == y for p, y in rows) / len(rows))
+
+
+def test_calibration_against_brute_force(spark):
+    import pandas as pd
+
+    rng = random.Random(4)
+    rows = [(rng.random(), rng.randint(0, 1)) for _ in range(400)] + [(1.0, 1), (0.0, 0)]
+    got = M.calibration(spark.createDataFrame(rows, "probability double, target int")).toPandas().set_index("bin")
+    frame = pd.DataFrame(rows, columns=["p", "y"])
+    frame["bin"] = (frame.p * 10).astype(int).clip(upper=9)
+    for b, g in frame.groupby("bin"):
+        assert got.loc[b, "rows"] == len(g)
+        assert got.loc[b, "mean_probability"] == pytest.approx(g.p.mean())
+        assert got.loc[b, "observed_rate"] == pytest.approx(g.y.mean())
+        assert got.loc[b, "lower"] == pytest.approx(b / 10)
