@@ -11,7 +11,7 @@ from barwright.operators import features as FT
 from barwright.operators import stats as S
 from barwright.operators import trades as TR
 from barwright.operators import vendor as V
-from barwright.plans.bars import BAR_INDICATORS_SQL, CANONICAL_BARS_SQL, load_canonical
+from barwright.plans.bars import BAR_INDICATORS_SQL, CANONICAL_BARS_SQL, NEXT_DAY_FEATURES_SQL, load_canonical
 from barwright.plans.sqlparts import as_utc, day_to_date, day_to_midnight, utc_date, utc_day
 from barwright.session import job_dir
 from barwright.sources.sinks import write_parquet
@@ -147,6 +147,12 @@ def daily_median_return_table(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.daily_median_return(_indicators(spark, tables_dir))
 
 
+def feature_drift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly profile of the ten next-day features and their drift from the all-period mean."""
+    features = FT.next_day_features(load_canonical(spark, tables_dir))
+    return S.feature_drift_by_month(features, FT.NEXT_DAY_FEATURES)
+
+
 # --- The same results in SQL over views named after the tables -------------
 
 EXISTING_DATES_SQL = f"SELECT DISTINCT ticker, {utc_date('timestamp')} AS date FROM bar_store"
@@ -372,3 +378,17 @@ SELECT ticker, CAST(count(*) AS BIGINT) AS bars, CAST(min(timestamp) AS DATE) AS
   100.0 * sum(CASE WHEN close > open THEN 1 ELSE 0 END) / count(*) AS win_rate_pct
 FROM ({BAR_INDICATORS_SQL}) i GROUP BY ticker
 """
+
+_DRIFT_COLUMNS = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FT.NEXT_DAY_FEATURES)
+
+FEATURE_DRIFT_BY_MONTH_SQL = f"""
+WITH f AS (SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month, {_DRIFT_COLUMNS}
+           FROM ({NEXT_DAY_FEATURES_SQL}) n),
+l AS (SELECT * FROM (UNPIVOT f ON {", ".join(FT.NEXT_DAY_FEATURES)} INTO NAME feature VALUE value) u
+      WHERE value IS NOT NULL),
+m AS (SELECT month, feature, count(*) AS rows, avg(value) AS mean, stddev_samp(value) AS sd FROM l GROUP BY ALL),
+o AS (SELECT feature, avg(value) AS mean_all, stddev_samp(value) AS sd_all FROM l GROUP BY feature)
+SELECT m.month, m.feature, CAST(m.rows AS BIGINT) AS rows, m.mean, m.sd,
+       CASE WHEN o.sd_all <> 0 THEN (m.mean - o.mean_all) / o.sd_all END AS drift
+FROM m JOIN o USING (feature)
+"""

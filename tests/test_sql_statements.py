@@ -44,6 +44,7 @@ CASES = [
     (reports.return_by_day_of_month_table, reports.RETURN_BY_DAY_OF_MONTH_SQL),
     (reports.daily_breadth_table, reports.DAILY_BREADTH_SQL),
     (reports.ticker_summary_table, reports.TICKER_SUMMARY_SQL),
+    (reports.feature_drift_table, reports.FEATURE_DRIFT_BY_MONTH_SQL),
     (evaluation.class_weight_table, evaluation.CLASS_WEIGHTS_SQL),
     (evaluation.training_guard_table, evaluation.TRAINING_GUARD_BY_TICKER_SQL),
     (evaluation.persistence_confusion_table, evaluation.PERSISTENCE_CONFUSION_SQL),
