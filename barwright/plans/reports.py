@@ -147,6 +147,11 @@ def daily_median_return_table(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.daily_median_return(_indicators(spark, tables_dir))
 
 
+def split_check_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-to-close moves in the canonical bars that match a split or reverse split ratio."""
+    return C.split_like_jumps(load_canonical(spark, tables_dir))
+
+
 def feature_drift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly profile of the ten next-day features and their drift from the all-period mean."""
     features = FT.next_day_features(load_canonical(spark, tables_dir))
@@ -392,3 +397,15 @@ SELECT m.month, m.feature, CAST(m.rows AS BIGINT) AS rows, m.mean, m.sd,
        CASE WHEN o.sd_all <> 0 THEN (m.mean - o.mean_all) / o.sd_all END AS drift
 FROM m JOIN o USING (feature)
 """
+
+_SPLIT_RATIO_LIST = ", ".join(repr(r) for k in C.SPLIT_RATIOS for r in (k, 1.0 / k))
+
+SPLIT_ADJUSTMENT_CHECK_SQL = f"""
+WITH c AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY timestamp) AS prev_close
+           FROM ({CANONICAL_BARS_SQL}) b),
+r AS (SELECT ticker, timestamp, prev_close, close, prev_close / close AS ratio FROM c
+      WHERE prev_close IS NOT NULL AND close > 0),
+m AS (SELECT r.*, (SELECT k FROM (SELECT unnest([{_SPLIT_RATIO_LIST}]) AS k, generate_subscripts([{_SPLIT_RATIO_LIST}], 1) AS i) s
+                    WHERE abs(r.ratio / k - 1) <= 0.02 ORDER BY i LIMIT 1) AS matched_ratio FROM r)
+SELECT * FROM m WHERE matched_ratio IS NOT NULL
+"""
