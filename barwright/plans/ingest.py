@@ -24,7 +24,7 @@ from barwright.plans.sqlparts import as_utc, day_to_midnight, utc_day
 from barwright.schemas import BAR_COLUMNS
 from barwright.session import checkpoint_root, job_dir
 from barwright.sources import sinks
-from barwright.sources.tables import read_bar_store, read_table
+from barwright.sources.tables import read_bar_store, read_responses, read_table
 
 
 def vendor_batch(responses: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _run_upsert(spark: SparkSession, tables_dir: str, name: str, run) -> DataFra
 
 def ingest_vendor_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored bar table after upserting all usable vendor responses."""
-    responses = read_table(spark, tables_dir, "agg_responses")
+    responses = read_responses(spark, tables_dir)
     return _run_upsert(spark, tables_dir, "ingest_vendor_bars",
                        lambda path, seed: ingest_vendor_bars(spark, path, responses, seed))
 
@@ -179,14 +179,14 @@ def read_dated_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def land_vendor_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing CSV rows of every usable vendor response, as written to per-response files."""
-    responses = read_table(spark, tables_dir, "agg_responses")
+    responses = read_responses(spark, tables_dir)
     checkpoint_root(spark)
     return land_vendor_csv(spark, responses, f"{job_dir(spark, 'land_vendor_csv')}/landing")
 
 
 def export_dated_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated CSV rows of every usable vendor response, as written to per-response files."""
-    responses = read_table(spark, tables_dir, "agg_responses")
+    responses = read_responses(spark, tables_dir)
     checkpoint_root(spark)
     return export_dated_bars(spark, responses, f"{job_dir(spark, 'export_dated_bars')}/dated")
 

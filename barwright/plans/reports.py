@@ -15,7 +15,7 @@ from barwright.plans.bars import BAR_INDICATORS_SQL, CANONICAL_BARS_SQL, NEXT_DA
 from barwright.plans.sqlparts import as_utc, day_to_date, day_to_midnight, utc_date, utc_day
 from barwright.session import job_dir
 from barwright.sources.sinks import write_parquet
-from barwright.sources.tables import read_bar_store, read_table
+from barwright.sources.tables import read_bar_store, read_responses, read_table
 
 # --- coverage -----------------------------------------------------------------
 
@@ -87,17 +87,17 @@ def late_trade_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_response_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation of every vendor response."""
-    return V.response_check(read_table(spark, tables_dir, "agg_responses"))
+    return V.response_check(read_responses(spark, tables_dir))
 
 
 def vendor_revision_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct value set a (ticker, day) received, where there are several."""
-    return V.bar_revisions(read_table(spark, tables_dir, "agg_responses"))
+    return V.bar_revisions(read_responses(spark, tables_dir))
 
 
 def vendor_latest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vendor's current bar per ticker and UTC day."""
-    return V.latest_vendor_bars(read_table(spark, tables_dir, "agg_responses"))
+    return V.latest_vendor_bars(read_responses(spark, tables_dir))
 
 
 def trade_vendor_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

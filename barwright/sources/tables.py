@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions import nan_to_null
-from barwright.schemas import BAR_COLUMNS
+from barwright.schemas import AGG_RESPONSE_SCHEMA, BAR_COLUMNS
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,3 +37,8 @@ def bars_nan_as_null(bars: DataFrame) -> DataFrame:
         nan_to_null("close").alias("close"),
         nan_to_null("volume").alias("volume"),
     )
+
+
+def read_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor responses read with the fixed payload schema, never the file's own."""
+    return spark.read.schema(AGG_RESPONSE_SCHEMA).parquet(table_path(root, "agg_responses"))
