@@ -2,8 +2,8 @@
 
 Operators that compare hundreds of numbers per document (fingerprint variants, text anchors, word
 counts) would pay more for one Spark row per number than for the work itself. They hand Spark one
-row per bucket and map batch instead: ``(bucket, block)``, where ``block`` is a structured numpy
-array in bytes. Spark partitions, spills and retries these rows like any other.
+row per bucket and map batch instead: ``(bucket, block)``, where ``block`` holds a structured numpy
+array. Spark partitions, spills and retries these rows like any other.
 """
 
 from __future__ import annotations
@@ -18,6 +18,19 @@ BLOCK_SCHEMA = "bucket int, block binary"
 BUCKETS_PER_PARTITION = 4
 
 
+def pack(rows: np.ndarray) -> bytes:
+    """A structured array in bytes: first the first byte of every row, then the second, and so on.
+
+    Most high bytes of ids and positions are equal, so that they take next to no room in a compressed shuffle."""
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), rows.dtype.itemsize).T.tobytes()
+
+
+def unpack(blocks: Iterable[pa.BinaryScalar], dtype: np.dtype) -> np.ndarray:
+    """The rows of all ``blocks`` in one array."""
+    parts = [np.frombuffer(b.as_buffer(), np.uint8).reshape(dtype.itemsize, -1).T for b in blocks]
+    return np.ascontiguousarray(np.concatenate(parts)).view(dtype).ravel() if parts else np.empty(0, dtype)
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets to deal numbers into: a few per shuffle partition, so that partitions come out even."""
     return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,24 +49,28 @@ def scatter(rows: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.Rec
             part = range(i, min(i + step, len(starts)))
             yield pa.record_batch({
                 "bucket": pa.array([int(bucket[starts[k]]) for k in part], pa.int32()),
-                "block": pa.array([rows[starts[k]:ends[k]].tobytes() for k in part], pa.binary()),
+                "block": pa.array([pack(rows[starts[k]:ends[k]]) for k in part], pa.binary()),
             })
 
 
-def per_bucket(blocks: DataFrame, work: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]],
-               dtype: np.dtype, schema: str) -> DataFrame:
-    """Run ``work(bucket, rows)`` once for every bucket, with all of its rows in one array."""
+def per_bucket(blocks: DataFrame, work: Callable[[np.ndarray], Iterable[pa.RecordBatch]],
+               dtype: np.dtype, schema: str, together: int = 0) -> DataFrame:
+    """Run ``work(rows)`` over all buckets, each whole and in one call.
+
+    Buckets of a partition share a call up to ``together`` bytes, so that small ones do not end in many
+    small blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held = None, []
+        at, held, size = None, [], 0
         for batch in batches:
             for bucket, block in zip(batch.column("bucket").to_pylist(), batch.column("block"), strict=True):
-                if bucket != at and held:
-                    yield from work(at, np.concatenate(held))
-                    held = []
+                if bucket != at and size >= together:
+                    yield from work(unpack(held, dtype))
+                    held, size = [], 0
                 at = bucket
-                held.append(np.frombuffer(block.as_buffer(), dtype))
+                held.append(block)
+                size += len(block.as_buffer())
         if held:
-            yield from work(at, np.concatenate(held))
+            yield from work(unpack(held, dtype))
 
     return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.blocks import BLOCK_SCHEMA, bucket_count, mix, per_bucket, scatter, text_groups
+from barwright.llm.blocks import BLOCK_SCHEMA, bucket_count, mix, per_bucket, scatter, text_groups, unpack
 from barwright.session import checkpoint_root
 from barwright.sources.tables import read_table
 
@@ -128,8 +128,7 @@ def _spread(first: np.ndarray, more: np.ndarray, size: int) -> np.ndarray:
 
 def _by_document(texts: pa.Table, blocks: pa.Table) -> Iterator[tuple[int, bytes, np.ndarray]]:
     """Each document of a bucket with its marks."""
-    held = [np.frombuffer(b.as_buffer(), _MARK) for b in blocks.column("block")]
-    marks = np.concatenate(held) if held else np.empty(0, _MARK)
+    marks = unpack(blocks.column("block"), _MARK)
     marks = marks[np.argsort(marks["doc"], kind="stable")]
     ids = texts.column("doc_id").to_numpy()
     low, high = np.searchsorted(marks["doc"], ids), np.searchsorted(marks["doc"], ids, side="right")
@@ -162,7 +161,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows = np.concatenate(found)
                 yield from scatter(rows, mix(rows["short"]), buckets)
 
-    def settle(_: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def settle(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         marks = _sort_samples(rows)
         yield from scatter(marks, mix(marks["doc"]), buckets)
 
@@ -182,7 +181,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         rows = np.concatenate(found) if found else np.empty(0, _SUFFIX)
         return pa.Table.from_batches(scatter(rows, mix(rows["name"]), buckets), _BLOCKS)
 
-    def merge(_: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def merge(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = rows[np.lexsort((rows["first"], rows["doc"], rows["name"]))]
         again = rows[1:][rows["name"][1:] == rows["name"][:-1]]
         marks = np.zeros(len(again), _MARK)

@@ -125,7 +125,7 @@ def close_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE, parts: i
                     rows = rows.ravel()
                     yield from scatter(rows, mix(rows["key"]), buckets)
 
-    def link(_: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def link(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = rows[np.argsort(rows["key"], kind="stable")]
         key, value, node = rows["key"], rows["print"], rows["node"]
         starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
