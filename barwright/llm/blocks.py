@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_SCHEMA = "bucket int, block binary"
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 2
 
 
 def pack(rows: np.ndarray) -> bytes:
@@ -54,7 +54,7 @@ def scatter(rows: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.Rec
 
 
 def per_bucket(blocks: DataFrame, work: Callable[[np.ndarray], Iterable[pa.RecordBatch]],
-               dtype: np.dtype, schema: str, together: int = 0) -> DataFrame:
+               dtype: np.dtype, schema: str, together: int = 32 << 20) -> DataFrame:
     """Run ``work(rows)`` over all buckets, each whole and in one call.
 
     Buckets of a partition share a call up to ``together`` bytes, so that small ones do not end in many
