@@ -75,8 +75,14 @@ def _left_out(parts: int) -> list[list[int]]:
 def _close_pairs(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same fingerprints as all pairs at most ``distance`` bits apart would."""
     if len(prints) <= DENSE_GROUP:
-        i, j = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= distance)
-        return i[i < j], j[i < j]
+        starts, ends = [], []
+        step = 1 + 250_000 // len(prints)
+        for at in range(0, len(prints), step):
+            i, j = np.nonzero(np.bitwise_count(prints[at:at + step, None] ^ prints) <= distance)
+            nodes, low = local_components(i + at, j)
+            starts.append(nodes)
+            ends.append(low)
+        return np.concatenate(starts), np.concatenate(ends)
     # Too many to compare each with each: all that meet on a value half-way are close to one another.
     masks, starts, ends = ball(range(64), distance // 2), [], []
     slices = -(-len(prints) * len(masks) // 4_000_000)
