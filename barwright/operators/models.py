@@ -95,9 +95,12 @@ def fit_logistic(train: DataFrame, feature: str = "change", label: str = "winner
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``probability`` of class 1 and ``prediction`` (1 when probability > 0.5)."""
+    """Rows with ``probability`` of class 1 and ``prediction`` (1 when probability > 0.5).
+
+    A model trained on class 0 alone gives class 1 the probability 0.
+    """
     out = model.transform(rows)
-    p = vector_to_array(F.col("probability"))[1]
+    p = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
     drop = [c for c in ("features", "rawPrediction", "probability", "prediction") if c in out.columns]
     return (out.withColumn("_p", p).drop(*drop)
             .withColumn("probability", F.col("_p"))

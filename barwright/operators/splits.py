@@ -63,7 +63,8 @@ def assign_split(df: DataFrame, test_share: float, seed: int = 42, label: str |
                .withColumn("_before", F.col("_after") - F.col("_n")))
     boundary = (running.where((F.col("_before") < F.col("_want")) & (F.col("_after") >= F.col("_want")))
                 .select(*cls, F.col("_bucket").alias("_edge"), (F.col("_want") - F.col("_before")).alias("_take")))
-    joined = hashed.join(boundary, cls, "left")
+    # One row per class: without groups it is small enough to send everywhere.
+    joined = hashed.join(boundary if part else F.broadcast(boundary), cls, "left")
     inside = F.coalesce(F.col("_bucket") == F.col("_edge"), F.lit(False))
     below = F.coalesce(F.col("_bucket") < F.col("_edge"), F.lit(False))
     decided = joined.where(~inside).withColumn("_test", below)

@@ -80,6 +80,7 @@ def append_history(spark: SparkSession, table_path: str, lines: DataFrame,
     """
     if seed is not None:
         U.create_bar_table(spark, table_path, seed)
+    U.recover_interrupted(spark, table_path)  # else its staged months would later replace the appended rows
     rows = L.accepted_rows(lines).select(*BAR_COLUMNS)
     appended = rows.withColumn(U.MONTH, F.date_format(utc_date("timestamp"), "yyyy-MM"))
     loaded = sinks.write_counted(appended, table_path, mode="append", partition_by=[U.MONTH])

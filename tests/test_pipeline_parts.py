@@ -94,3 +94,11 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_a_model_that_knows_class_0_only_gives_class_1_no_chance(spark):
+    from barwright.operators import models
+
+    rows = spark.createDataFrame([(float(i), 0) for i in range(20)], "x double, target int")
+    model = models.fit_forest(rows, ["x"], models.ForestSettings())
+    assert {(r.probability, r.prediction) for r in models.score(model, rows).collect()} == {(0.0, 0)}
