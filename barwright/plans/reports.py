@@ -240,7 +240,7 @@ FROM d GROUP BY ticker
 TICKER_COVERAGE_VS_TRADES_SQL = f"""
 WITH w AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM watchlist),
 t AS (SELECT ticker, {utc_date('ts')} AS date, count(DISTINCT trade_id) AS trades
-      FROM trades WHERE price IS NOT NULL AND ticker IN (SELECT ticker FROM w) GROUP BY 1, 2)
+      FROM trades WHERE ticker IN (SELECT ticker FROM w) GROUP BY 1, 2 HAVING count(price) > 0)
 SELECT t.ticker, t.date, CAST(t.trades AS BIGINT) AS trades FROM t
 WHERE NOT EXISTS (SELECT 1 FROM bar_store b WHERE b.ticker = t.ticker AND {utc_date('b.timestamp')} = t.date)
 """
@@ -401,7 +401,8 @@ FROM m JOIN o USING (feature)
 _SPLIT_RATIO_LIST = ", ".join(repr(r) for k in C.SPLIT_RATIOS for r in (k, 1.0 / k))
 
 SPLIT_ADJUSTMENT_CHECK_SQL = f"""
-WITH c AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY timestamp) AS prev_close
+WITH c AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY timestamp
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_close
            FROM ({CANONICAL_BARS_SQL}) b),
 r AS (SELECT ticker, timestamp, prev_close, close, prev_close / close AS ratio FROM c
       WHERE prev_close IS NOT NULL AND close > 0),
