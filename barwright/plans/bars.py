@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.operators import bars as B
 from barwright.operators import features as FT
 from barwright.schemas import BAR_SCHEMA
-from barwright.session import job_dir
-from barwright.sources.sinks import read_csv, write_parquet, write_sorted_csv
+from barwright.session import job_dir, table_home
+from barwright.sources.sinks import next_output, publish, read_csv, write_parquet, write_sorted_csv
 from barwright.sources.tables import read_bar_store, read_table
 
 
@@ -67,9 +67,10 @@ def watchlist_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sorted_bar_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export canonical bars as one headed CSV ordered by ticker and time; returns what was written."""
-    path = f"{job_dir(spark, 'export_sorted_bars')}/bars_csv"
-    write_sorted_csv(load_canonical(spark, tables_dir), path, ["ticker", "timestamp"])
-    return read_csv(spark, path, BAR_SCHEMA)
+    out = next_output(spark, table_home(spark, "outputs", "export_sorted_bars", tables_dir))
+    write_sorted_csv(load_canonical(spark, tables_dir), f"{out}/bars_csv", ["ticker", "timestamp"])
+    publish(spark, out)
+    return read_csv(spark, f"{out}/bars_csv", BAR_SCHEMA)
 
 
 # --- The same results in SQL over views named after the tables -------------

@@ -15,6 +15,7 @@ from barwright.operators import features as FT
 from barwright.operators import metrics as M
 from barwright.operators.splits import assign_split
 from barwright.plans.bars import CANONICAL_BARS_SQL, NEXT_DAY_FEATURES_SQL, load_canonical
+from barwright.session import checkpoint_root
 
 MIN_TRAINING_ROWS = 100
 
@@ -32,15 +33,17 @@ def class_weight_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_split_table(spark: SparkSession, tables_dir: str, test_share: float = 0.3,
                            seed: int = 42) -> DataFrame:
     """Seeded train/test side of every labelled feature row, class shares kept."""
-    rows = labelled_features(spark, tables_dir).select("ticker", "timestamp", "target")
+    checkpoint_root(spark)
+    rows = labelled_features(spark, tables_dir).select("ticker", "timestamp", "target").checkpoint()
     return assign_split(rows, test_share, seed, label="target")
 
 
 def random_split_table(spark: SparkSession, tables_dir: str, test_share: float = 0.2,
                        seed: int = 42) -> DataFrame:
     """Seeded train/test side of every intraday row with a change."""
+    checkpoint_root(spark)
     rows = (B.intraday_change_labels(load_canonical(spark, tables_dir))
-            .where(F.col("change").isNotNull()).select("ticker", "timestamp", "winner"))
+            .where(F.col("change").isNotNull()).select("ticker", "timestamp", "winner").checkpoint())
     return assign_split(rows, test_share, seed)
 
 

@@ -22,7 +22,7 @@ from barwright.operators.joins import join_small
 from barwright.plans.reports import TRADE_DAILY_BARS_SQL, VENDOR_BARS_SQL
 from barwright.plans.sqlparts import as_utc, day_to_midnight, utc_day
 from barwright.schemas import BAR_COLUMNS
-from barwright.session import checkpoint_root, job_dir
+from barwright.session import checkpoint_root, job_dir, table_home
 from barwright.sources import sinks
 from barwright.sources.tables import read_bar_store, read_responses, read_table
 
@@ -76,15 +76,14 @@ def append_history(spark: SparkSession, table_path: str, lines: DataFrame,
                    seed: DataFrame | None = None) -> dict:
     """Append parsed rows of accepted landing files as they are: no dedupe, no merge.
 
-    Creates the table from ``seed`` if it is missing; never overwrites.
+    Creates the table, from ``seed`` if given, when it is missing; never overwrites.
     """
-    if seed is not None:
-        U.create_bar_table(spark, table_path, seed)
+    U.create_bar_table(spark, table_path, seed)
     U.recover_interrupted(spark, table_path)  # else its staged months would later replace the appended rows
     rows = L.accepted_rows(lines).select(*BAR_COLUMNS)
     appended = rows.withColumn(U.MONTH, F.date_format(utc_date("timestamp"), "yyyy-MM"))
     loaded = sinks.write_counted(appended, table_path, mode="append", partition_by=[U.MONTH])
-    total = spark.read.parquet(table_path).count()
+    total = U.read_bar_table(spark, table_path).count()
     return {"rows_loaded": loaded, "total_rows": total}
 
 
@@ -92,8 +91,9 @@ def append_history(spark: SparkSession, table_path: str, lines: DataFrame,
 
 
 def _run_upsert(spark: SparkSession, tables_dir: str, name: str, run) -> DataFrame:
-    path = f"{job_dir(spark, name)}/bars"
-    run(path, read_bar_store(spark, tables_dir))
+    run_dir = job_dir(spark, name)
+    path = f"{run_dir}/bars"
+    sinks.write_report(spark, run(path, read_bar_store(spark, tables_dir)), f"{run_dir}/load_report")
     return U.read_bar_table(spark, path)
 
 
@@ -109,7 +109,8 @@ def load_landing_file_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "landing_lines")
     run_dir = job_dir(spark, "load_landing_files")
     path = f"{run_dir}/bars"
-    load_landing_files(spark, path, lines, read_bar_store(spark, tables_dir), f"{run_dir}/quarantine")
+    report = load_landing_files(spark, path, lines, read_bar_store(spark, tables_dir), f"{run_dir}/quarantine")
+    sinks.write_report(spark, report, f"{run_dir}/load_report")
     return U.read_bar_table(spark, path)
 
 
@@ -181,15 +182,19 @@ def read_dated_csv(spark: SparkSession, path: str) -> DataFrame:
 def land_vendor_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing CSV rows of every usable vendor response, as written to per-response files."""
     responses = read_responses(spark, tables_dir)
-    checkpoint_root(spark)
-    return land_vendor_csv(spark, responses, f"{job_dir(spark, 'land_vendor_csv')}/landing")
+    out = sinks.next_output(spark, table_home(spark, "outputs", "land_vendor_csv", tables_dir))
+    rows = land_vendor_csv(spark, responses, f"{out}/landing")
+    sinks.publish(spark, out)
+    return rows
 
 
 def export_dated_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated CSV rows of every usable vendor response, as written to per-response files."""
     responses = read_responses(spark, tables_dir)
-    checkpoint_root(spark)
-    return export_dated_bars(spark, responses, f"{job_dir(spark, 'export_dated_bars')}/dated")
+    out = sinks.next_output(spark, table_home(spark, "outputs", "export_dated_bars", tables_dir))
+    rows = export_dated_bars(spark, responses, f"{out}/dated")
+    sinks.publish(spark, out)
+    return rows
 
 
 # --- The same results in SQL over views named after the tables -------------
@@ -321,15 +326,26 @@ def planned_trades(trades: DataFrame, plan: DataFrame) -> DataFrame:
 
     The plan holds one row per watchlist ticker: it is broadcast after its
     size is checked (or joined with salting beyond the bound), and the range
-    test on the trade time runs before the trades are shuffled.
+    test on the trade time runs before the trades are shuffled. Daily and
+    backfill tickers are read separately, each between the first and last day
+    that any of them needs, so that one backfill does not make the daily
+    tickers scan its whole range.
     """
-    ranges = plan.where(F.col("range_start").isNotNull()).select(
-        "ticker",
-        utc_midnight("range_start").alias("_from"),
-        utc_midnight(F.date_add("range_end", 1)).alias("_to"))
-    return (join_small(trades, ranges, ["ticker"])
-            .where((F.col("ts") >= F.col("_from")) & (F.col("ts") < F.col("_to")))
-            .drop("_from", "_to"))
+    planned = plan.where(F.col("range_start").isNotNull())
+    spans = planned.groupBy("mode").agg(F.min("range_start").alias("first_day"),
+                                       F.max("range_end").alias("last_day")).collect()
+    found = trades.where(F.lit(False))
+    for span in spans:
+        ranges = planned.where(F.col("mode") == span.mode).select(
+            "ticker",
+            utc_midnight("range_start").alias("_from"),
+            utc_midnight(F.date_add("range_end", 1)).alias("_to"))
+        scanned = trades.where((F.col("ts") >= utc_midnight(F.lit(span.first_day)))
+                               & (F.col("ts") < utc_midnight(F.date_add(F.lit(span.last_day), 1))))
+        found = found.unionByName(join_small(scanned, ranges, ["ticker"])
+                                  .where((F.col("ts") >= F.col("_from")) & (F.col("ts") < F.col("_to")))
+                                  .drop("_from", "_to"))
+    return found
 
 
 def daily_ingest(spark: SparkSession, table_path: str, watchlist: DataFrame, trades: DataFrame,
@@ -340,8 +356,8 @@ def daily_ingest(spark: SparkSession, table_path: str, watchlist: DataFrame, tra
     covered tickers load yesterday if it is missing. Returns the plan size and
     the upsert's audit (rows loaded, total rows).
     """
-    if seed is not None:
-        U.create_bar_table(spark, table_path, seed)
+    checkpoint_root(spark)
+    U.create_bar_table(spark, table_path, seed)
     plan = ingest_plan(watchlist, U.read_bar_table(spark, table_path), as_of).checkpoint()
     report = U.upsert_bars(spark, table_path, trade_batch(planned_trades(trades, plan)))
     report["planned_tickers"] = plan.where(F.col("range_start").isNotNull()).count()
@@ -350,8 +366,10 @@ def daily_ingest(spark: SparkSession, table_path: str, watchlist: DataFrame, tra
 
 def daily_ingest_table(spark: SparkSession, tables_dir: str, as_of="2025-01-01") -> DataFrame:
     """The stored bar table after one planned daily ingest from trades as of ``as_of``."""
-    path = f"{job_dir(spark, 'daily_ingest')}/bars"
+    run_dir = job_dir(spark, "daily_ingest")
+    path = f"{run_dir}/bars"
     trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size", "received_at"])
     watchlist = read_table(spark, tables_dir, "watchlist")
-    daily_ingest(spark, path, watchlist, trades, as_of, read_bar_store(spark, tables_dir))
+    report = daily_ingest(spark, path, watchlist, trades, as_of, read_bar_store(spark, tables_dir))
+    sinks.write_report(spark, report, f"{run_dir}/load_report")
     return U.read_bar_table(spark, path)

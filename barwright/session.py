@@ -9,6 +9,7 @@ folder ourselves.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,7 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     and models written by jobs go below the folder itself, so that a later
     application (a scoring run after a training run) finds them. When the
     session names no folder (local runs and tests) a scratch folder is created
-    for this process and registered as the checkpoint directory.
+    for this process and registered as the checkpoint directory. On a cluster
+    that would be a different disk on every machine, so there it is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
@@ -58,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     global _LOCAL_ROOT
     if _LOCAL_ROOT is None:
         _LOCAL_ROOT = tempfile.mkdtemp(prefix="barwright-", dir=os.environ.get("TMPDIR", "/tmp"))
@@ -70,3 +74,9 @@ def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job below the shared folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/jobs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_home(spark: SparkSession, kind: str, name: str, tables_dir: str) -> str:
+    """The lasting folder below the shared folder for what the job ``name`` keeps about ``tables_dir``."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/{kind}/{name}/{key}"

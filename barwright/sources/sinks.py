@@ -6,8 +6,14 @@ test) sees exactly the persisted rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.sources import storage
+
+log = logging.getLogger(__name__)
+
 # ISO-8601 instants with an explicit offset ("Z" for UTC) for CSV output.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
@@ -43,14 +49,11 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
 def write_sorted_csv(df: DataFrame, path: str, order: list[str], single_file: bool = True) -> None:
     """Replace ``path`` with a headed CSV of ``df`` in the given order.
 
-    The sort runs range-partitioned across the cluster. ``single_file=True``
-    produces one file, written by one task in order; ``False`` keeps one
-    ordered part file per range partition, for exports too large for one
-    writer.
+    ``single_file=True`` produces one file, sorted and written by one task;
+    ``False`` sorts range-partitioned across the cluster and keeps one ordered
+    part file per range, for exports too large for one writer.
     """
-    ordered = df.orderBy(*order)
-    if single_file:
-        ordered = ordered.coalesce(1)
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
     (ordered.write.mode("overwrite")
      .option("header", True)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
@@ -79,6 +82,34 @@ def write_csv_per_key(df: DataFrame, path: str, key: str, partitions: int | None
      .csv(path))
 
 
+def next_output(spark: SparkSession, home: str) -> str:
+    """A new folder below ``home`` for a job's output, to be made current by ``publish``.
+
+    Outputs are numbered and never overwritten, so readers of the current one are not disturbed by
+    a run that is still writing or that stopped."""
+    taken = [int(n[1:]) for n in storage.children(spark, home) if n.startswith("v")]
+    return f"{home}/v{max(taken, default=0) + 1:08d}"
+
+
+def publish(spark: SparkSession, output: str) -> None:
+    """Make a finished ``next_output`` the current output of its job."""
+    storage.touch(spark, f"{output}/_PUBLISHED")
+
+
+def current_output(spark: SparkSession, home: str) -> str | None:
+    """The newest published output below ``home``; None before the first."""
+    for name in reversed(storage.children(spark, home)):
+        if storage.exists(spark, f"{home}/{name}/_PUBLISHED"):
+            return f"{home}/{name}"
+    return None
+
+
+def write_report(spark: SparkSession, report: dict[str, int], path: str) -> None:
+    """Log the counts of a load and keep them as a one-row table at ``path``."""
+    log.info("%s: %s", path, report)
+    spark.createDataFrame([tuple(report.values())], ", ".join(f"{k} long" for k in report)).write.parquet(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") -> DataFrame:
     """Read headed CSV with a fixed schema by position; a bad row fails the read."""
     return (spark.read.schema(schema).option("header", True).option("mode", mode)

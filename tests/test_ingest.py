@@ -2,15 +2,18 @@
 
 import datetime as dt
 import os
+import re
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators import landing as L
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
-from barwright.plans.ingest import vendor_batch
+from barwright.plans.ingest import planned_trades, vendor_batch
 from barwright.schemas import AGG_RESPONSE_SCHEMA, LANDING_LINE_SCHEMA
+from barwright.sources import sinks
 
 BARS = "ticker string, timestamp timestamp, open double, close double, volume double"
 BATCH = "ticker string, day date, open double, close double, volume double"
@@ -139,11 +142,48 @@ def test_landing_csv_round_trip_one_file_per_response(spark, scratch):
             assert fh.readline().strip() == "ticker,timestamp,open,close,volume"
 
 
-def test_an_unfinished_table_creation_is_reported(spark, scratch):
-    import pytest
-
+def test_a_stopped_table_creation_is_completed_with_its_seed(spark, scratch):
     path = os.path.join(scratch, f"bars-{uuid.uuid4().hex}")
-    os.makedirs(f"{path}/month=2024-01")
-    seed = spark.createDataFrame([("A", d(1), 1.0, 1.0, 1.0)], BARS)
+    seed = spark.createDataFrame([("A", d(1), 1.0, 1.0, 1.0), ("B", d(1), 2.0, 2.0, 2.0)], BARS)
+    # What a stopped first write can leave: one month's file, and no marker.
+    seed.where("ticker = 'A'").write.parquet(f"{path}/month={d(1):%Y-%m}")
     with pytest.raises(RuntimeError):
-        U.create_bar_table(spark, path, seed)
+        U.create_bar_table(spark, path)
+    assert U.create_bar_table(spark, path, seed)
+    assert sorted(r.ticker for r in U.read_bar_table(spark, path).collect()) == ["A", "B"]
+    assert not U.create_bar_table(spark, path, seed)
+
+
+def test_the_first_upsert_creates_the_table(spark, scratch):
+    path = os.path.join(scratch, f"bars-{uuid.uuid4().hex}")
+    batch = spark.createDataFrame([("A", d(1).date(), 1.0, 2.0, 3.0)], BATCH)
+    assert U.upsert_bars(spark, path, batch.limit(0)) == {"rows_loaded": 0, "total_rows": 0}
+    assert U.upsert_bars(spark, path, batch) == {"rows_loaded": 1, "total_rows": 1}
+    assert U.upsert_bars(spark, path, batch) == {"rows_loaded": 1, "total_rows": 1}
+
+
+def test_planned_trades_push_the_day_range_of_each_mode_to_the_scan(spark, scratch):
+    path = os.path.join(scratch, f"trades-{uuid.uuid4().hex}")
+    trades = spark.createDataFrame([("A", d(1)), ("A", d(2)), ("B", d(1)), ("B", d(2)), ("C", d(2))], "ticker string, ts timestamp")
+    trades.write.parquet(path)
+    plan = spark.createDataFrame(
+        [("A", "daily", d(2).date(), d(2).date()), ("B", "backfill", dt.date(2020, 1, 1), d(2).date()), ("C", "daily", None, None)],
+        "ticker string, mode string, range_start date, range_end date")
+    got = planned_trades(spark.read.parquet(path), plan)
+    assert sorted((r.ticker, r.ts.day) for r in got.collect()) == [("A", d(2).day), ("B", d(1).day), ("B", d(2).day)]
+    text = got._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"GreaterThanOrEqual\(ts,(\d{4})", text)) == {"2020", "2024"}
+
+
+def test_outputs_are_numbered_and_the_newest_published_one_is_current(spark, scratch):
+    home = os.path.join(scratch, f"outputs-{uuid.uuid4().hex}")
+    assert sinks.current_output(spark, home) is None
+    published = []
+    for rows in (3, 5):
+        out = sinks.next_output(spark, home)
+        spark.range(rows).write.parquet(f"{out}/rows")
+        sinks.publish(spark, out)
+        published.append(out)
+    spark.range(1).write.parquet(f"{sinks.next_output(spark, home)}/rows")  # stopped before it was published
+    assert sinks.current_output(spark, home) == published[1]
+    assert spark.read.parquet(f"{published[1]}/rows").count() == 5
