@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import full_window, relative_change, utc_date
+from barwright.operators.bars import conform_columns
+from barwright.schemas import BAR_SCHEMA
 
 # Feature order of the next-day model.
 NEXT_DAY_FEATURES = [
@@ -54,8 +56,10 @@ def indicators(bars: DataFrame, descending: bool = False, label: str = "next_day
     ``descending=True`` orders each ticker newest first, so every "earlier
     row" is the next later day. ``label`` is ``"next_day"`` (1 if the next
     row's return is positive, NULL on the last row) or ``"same_day"`` (1 if
-    this row's return is positive, else 0).
+    this row's return is positive, else 0). A ``return`` or ``target`` column
+    that ``bars`` brings is kept and used in place of the computed one.
     """
+    supplied = [c for c in ("return", "target") if c in bars.columns]
     w = Window.partitionBy("ticker").orderBy(_order(descending))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w5 = w.rowsBetween(-4, Window.currentRow)
@@ -65,10 +69,11 @@ def indicators(bars: DataFrame, descending: bool = False, label: str = "next_day
         "ticker", "timestamp", "open", "close", "volume",
         F.last("close", ignorenulls=True).over(upto).alias("_c"),
         F.last("volume", ignorenulls=True).over(upto).alias("_v"),
+        *[F.col(c).alias(f"_{c}") for c in supplied],
     )
     with_returns = carried.select(
         "*",
-        relative_change(F.col("_c"), F.lag("_c", 1).over(w)).alias("return"),
+        (F.col("_return") if "return" in supplied else relative_change(F.col("_c"), F.lag("_c", 1).over(w))).alias("return"),
         relative_change(F.col("_c"), F.lag("_c", 5).over(w)).alias("momentum_5d"),
         relative_change(F.col("_v"), F.lag("_v", 1).over(w)).alias("volume_change_1d"),
         full_window(F.avg, "close", w5, 5).alias("ma5"),
@@ -95,6 +100,8 @@ def indicators(bars: DataFrame, descending: bool = False, label: str = "next_day
         target = F.when(F.col("return") > 0, 1).otherwise(0)
     else:
         raise ValueError(f"unknown label {label!r}")
+    if "target" in supplied:
+        target = F.col("_target")
     return out.withColumn("target", target.cast("int")).select(*INDICATOR_COLUMNS)
 
 
@@ -118,3 +125,16 @@ def same_day_features(bars: DataFrame) -> DataFrame:
     """Eleven features (``return`` included) and the same-day label."""
     ind = indicators(bars, label="same_day")
     return _complete(ind, SAME_DAY_FEATURES)
+
+
+def features_of_delivered_table(table: DataFrame) -> DataFrame:
+    """Same-day features of a table as someone delivers it: headers in any spelling, returns and labels optional.
+
+    A supplied ``return`` or ``target`` is kept; other bar columns may be missing and count as NULL.
+    Raises ``ValueError`` without a timestamp, or with neither returns nor open and close prices.
+    """
+    bars = conform_columns(table)
+    for field in BAR_SCHEMA:
+        if field.name not in bars.columns:
+            bars = bars.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return same_day_features(bars)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import logging
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.operators import metrics as M
@@ -63,22 +62,10 @@ def forest_pipeline(features: list[str], settings: ForestSettings, label: str =
     return Pipeline(stages=[assembler, forest])
 
 
-# Training rows per input partition: each tree level is one pass over the
-# input with one task per partition, so small inputs get few partitions.
-ROWS_PER_PARTITION = 200_000
-
-
 def fit_forest(train: DataFrame, features: list[str], settings: ForestSettings,
-               label: str = "target", rows: int | None = None) -> PipelineModel:
-    """Fit a forest with balanced class weights computed over ``train``.
-
-    ``rows`` (the training row count, when the caller knows it) sizes the
-    input partitions.
-    """
-    weighted = M.with_class_weight(train, label)
-    if rows is not None:
-        weighted = weighted.coalesce(max(1, math.ceil(rows / ROWS_PER_PARTITION)))
-    return forest_pipeline(features, settings, label).fit(weighted)
+               label: str = "target") -> PipelineModel:
+    """Fit a forest with balanced class weights computed over ``train``."""
+    return forest_pipeline(features, settings, label).fit(M.with_class_weight(train, label))
 
 
 def fit_logistic(train: DataFrame, feature: str = "change", label: str = "winner") -> PipelineModel:
@@ -121,6 +108,42 @@ def feature_importances(spark: SparkSession, model: PipelineModel, features: lis
             .orderBy(F.col("importance").desc(), F.col("feature")))
 
 
+def numbered(rows: DataFrame, *order) -> DataFrame:
+    """Rows with ``_n``, their place from 0 in the given order.
+
+    The sort is range-partitioned; only one count per partition is gathered to turn places within a
+    partition into places overall.
+    """
+    placed = (rows.orderBy(*order).withColumn("_part", F.spark_partition_id())
+              .withColumn("_at", F.monotonically_increasing_id() % (1 << 33)).checkpoint())
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return (placed.join(F.broadcast(starts), "_part").withColumn("_n", F.col("_start") + F.col("_at"))
+            .drop("_part", "_at", "_start"))
+
+
+def accuracy_drops(model: PipelineModel, holdout: DataFrame, features: list[str], label: str = "target",
+                   seed: int = 42) -> DataFrame:
+    """Per feature, the accuracy lost on ``holdout`` when that feature's values are shuffled among all its rows.
+
+    Needs the columns ``ticker`` and ``timestamp``. Each row is paired with one other row by a seeded
+    permutation and scored once as it is and once per feature with that feature taken from the other row.
+    """
+    rows = numbered(holdout.select(*features, label, "ticker", "timestamp"), "ticker", "timestamp")
+    shuffled = numbered(holdout.select(*features, "ticker", "timestamp"),
+                        F.xxhash64(F.lit("shuffle"), F.lit(seed), "ticker", "timestamp"), "ticker", "timestamp")
+    other = shuffled.select("_n", F.struct(*features).alias("_other"))
+    variants = rows.join(other, "_n").withColumn("feature", F.explode(F.array(*[F.lit(f) for f in ["", *features]])))
+    mixed = variants.select("feature", label, *[
+        F.when(F.col("feature") == f, F.col("_other")[f]).otherwise(F.col(f)).alias(f) for f in features])
+    accuracy = score(model, mixed).groupBy("feature").agg(
+        F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("accuracy"))
+    whole = accuracy.where("feature = ''").select(F.col("accuracy").alias("_whole"))
+    return (accuracy.where("feature <> ''").join(F.broadcast(whole))
+            .select("feature", (F.col("_whole") - F.col("accuracy")).alias("accuracy_drop")))
+
+
 def save_model(spark: SparkSession, model: PipelineModel, path: str, manifest: dict) -> None:
     """Save the pipeline and a one-row JSON manifest beside it."""
     model.write().overwrite().save(f"{path}/model")

@@ -11,9 +11,10 @@ scoring jobs find them.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
+from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +24,16 @@ from barwright.operators import features as FT
 from barwright.operators import metrics as M
 from barwright.operators import models as MD
 from barwright.operators import stats as S
+from barwright.operators.joins import join_small
 from barwright.operators.splits import assign_split
 from barwright.plans.bars import load_canonical
 from barwright.plans.evaluation import MIN_TRAINING_ROWS
+from barwright.plans.ingest import ingest_vendor_bar_table
 from barwright.schemas import PREDICTION_COLUMNS
-from barwright.session import checkpoint_root, job_dir
+from barwright.session import checkpoint_root, job_dir, table_home
 from barwright.sources import storage
-from barwright.sources.sinks import write_parquet, write_sorted_csv
+from barwright.sources.sinks import next_output, publish, write_parquet, write_sorted_csv
+from barwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +41,7 @@ log = logging.getLogger(__name__)
 
 def model_home(spark: SparkSession, name: str, tables_dir: str) -> str:
     """Where the jobs over ``tables_dir`` keep the model called ``name``."""
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/models/{name}/{key}"
+    return table_home(spark, "models", name, tables_dir)
 
 
 def _as_of(as_of: dt.date | str | None):
@@ -55,24 +58,31 @@ def _predictions(scored: DataFrame, as_of, extra: list[str] = ()) -> DataFrame:
 # --- next-day forest ----------------------------------------------------------
 
 
+def next_day_split(spark: SparkSession, features: DataFrame, test_share: float = 0.3, seed: int = 42) -> DataFrame:
+    """Labelled rows with the ``side`` (train or test) that the next-day forest has them on."""
+    checkpoint_root(spark)
+    labelled = (features.where(F.col("target").isNotNull())
+                .select("ticker", "timestamp", *FT.NEXT_DAY_FEATURES, "target").checkpoint())
+    return assign_split(labelled, test_share, seed, label="target").checkpoint()
+
+
 def train_next_day_forest(spark: SparkSession, features: DataFrame, model_path: str,
                           settings: MD.ForestSettings = MD.NEXT_DAY_FOREST, test_share: float = 0.3,
                           seed: int = 42, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """Fit the next-day forest on all labelled rows, evaluate on a stratified hold-out, save it.
 
-    Returns one row: ``accuracy, auc, n_train, n_test``. Fewer than
-    ``min_rows`` labelled rows raise ``TrainingRefused`` and nothing is saved.
+    Returns one row: ``accuracy, auc, n_train, n_test``, and keeps the feature
+    importances beside the model. Fewer than ``min_rows`` labelled rows raise ``TrainingRefused`` and nothing is saved.
     """
-    checkpoint_root(spark)
-    labelled = (features.where(F.col("target").isNotNull())
-                .select("ticker", "timestamp", *FT.NEXT_DAY_FEATURES, "target").checkpoint())
-    n = labelled.count()
+    split = next_day_split(spark, features, test_share, seed)
+    n = split.count()
     if n < min_rows:
         raise MD.TrainingRefused(f"{n} labelled rows, need at least {min_rows}")
-    split = assign_split(labelled, test_share, seed, label="target").checkpoint()
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
     n_test = test.count()
-    model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings, rows=n - n_test)
+    model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings)
+    importances = write_parquet(MD.feature_importances(spark, model, FT.NEXT_DAY_FEATURES), f"{model_path}/importances")
+    log.info("feature importances of %s: %s", model_path, {r.feature: r.importance for r in importances.collect()})
     MD.save_model(spark, model, model_path, {
         "feature_columns": FT.NEXT_DAY_FEATURES, "model_type": "RandomForestClassifier",
         "n_estimators": settings.num_trees, "class_weight": "balanced"})
@@ -114,10 +124,11 @@ def next_day_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_day_forest_scores(spark: SparkSession, tables_dir: str, as_of=None, n: int = 1000) -> DataFrame:
     """Replace the prediction table with scores of each ticker's recent bars; also write a CSV."""
     model = ensure_next_day_model(spark, tables_dir)
-    out = job_dir(spark, "score_next_day_forest")
+    out = next_output(spark, table_home(spark, "outputs", "score_next_day_forest", tables_dir))
     preds = score_recent_bars(load_canonical(spark, tables_dir), model, as_of, n)
     table = write_parquet(preds, f"{out}/predictions")
-    write_sorted_csv(table, f"{out}/predictions_csv", ["ticker", "timestamp"])
+    write_sorted_csv(table, f"{out}/predictions_csv", ["ticker", "timestamp"], single_file=False)
+    publish(spark, out)
     return table
 
 
@@ -129,10 +140,51 @@ def all_bar_forest_scores(spark: SparkSession, tables_dir: str, as_of=None) -> D
 
 
 def next_day_forest_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calibration of the saved next-day forest over every labelled feature row, by probability decile."""
+    """Calibration of the saved next-day forest over its hold-out rows, by probability decile."""
     model = ensure_next_day_model(spark, tables_dir)
-    labelled = FT.next_day_features(load_canonical(spark, tables_dir)).where(F.col("target").isNotNull())
-    return M.calibration(MD.score(MD.load_model(model), labelled))
+    return M.calibration(MD.score(MD.load_model(model), next_day_holdout(spark, tables_dir)))
+
+
+def next_day_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of a table folder that its next-day forest was not trained on."""
+    split = next_day_split(spark, FT.next_day_features(load_canonical(spark, tables_dir)))
+    return split.where(F.col("side") == "test").drop("side")
+
+
+def next_day_importance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the next-day forest relies on each feature, and the hold-out accuracy lost without it."""
+    path = ensure_next_day_model(spark, tables_dir)
+    model = MD.load_model(path)
+    drops = MD.accuracy_drops(model, next_day_holdout(spark, tables_dir), FT.NEXT_DAY_FEATURES)
+    return (MD.feature_importances(spark, model, FT.NEXT_DAY_FEATURES).join(drops, "feature")
+            .orderBy(F.col("importance").desc(), "feature"))
+
+
+def next_day_outlook(bars: DataFrame, tickers: DataFrame, model: PipelineModel, as_of=None) -> DataFrame:
+    """Each ticker's newest bar with its chance to rise, ranked; tickers without complete features come unranked.
+
+    ``tickers`` (one row each) bounds the result, so the final ranking is small.
+    """
+    indicators = FT.indicators(join_small(bars, tickers, ["ticker"], "left_semi"))
+    newest = indicators.where(F.col("target").isNull())  # only a ticker's last bar has no next-day label
+    complete = newest.dropna(subset=FT.NEXT_DAY_FEATURES)
+    chances = MD.score(model, complete).select("ticker", "probability", "prediction")
+    place = F.row_number().over(Window.orderBy(F.col("probability").desc_nulls_last(), "ticker"))
+    return newest.select("ticker", "timestamp", "close").join(chances, "ticker", "left").select(
+        F.when(F.col("probability").isNotNull(), place).alias("rank"),
+        "ticker", "timestamp", "close", "prediction", "probability", _as_of(as_of).alias("load_date"))
+
+
+def next_day_outlook_table(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The daily run: upsert the vendor's bars, score each active ticker's newest one, publish the ranking."""
+    model = MD.load_model(ensure_next_day_model(spark, tables_dir))
+    bars = B.canonical_bars(ingest_vendor_bar_table(spark, tables_dir))
+    watched = read_table(spark, tables_dir, "watchlist").where("active")
+    tickers = watched.select(B.normalized_ticker().alias("ticker")).distinct()
+    out = next_output(spark, table_home(spark, "outputs", "next_day_outlook", tables_dir))
+    table = write_parquet(next_day_outlook(bars, tickers, model, as_of), f"{out}/outlook")
+    publish(spark, out)
+    return table
 
 
 # --- same-day research forest ----------------------------------------------------
@@ -156,7 +208,7 @@ def research_same_day_forest(spark: SparkSession, bars: DataFrame, out_dir: str,
     split = assign_split(feats, 0.2, 42, label="target").checkpoint()
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
     n_test = test.count()
-    model = MD.fit_forest(train, FT.SAME_DAY_FEATURES, settings, rows=total - n_test)
+    model = MD.fit_forest(train, FT.SAME_DAY_FEATURES, settings)
     MD.save_model(spark, model, out_dir, {
         "feature_columns": FT.SAME_DAY_FEATURES, "model_type": "RandomForestClassifier",
         "n_estimators": settings.num_trees, "class_weight": "balanced"})
@@ -169,7 +221,7 @@ def research_same_day_forest(spark: SparkSession, bars: DataFrame, out_dir: str,
     preds = preds.select("timestamp", "ticker", "prediction", "probability", "actual_return",
                          "actual_target", "load_date")
     table = write_parquet(preds, f"{out_dir}/predictions")
-    write_sorted_csv(table, f"{out_dir}/predictions_csv", ["ticker", "timestamp"])
+    write_sorted_csv(table, f"{out_dir}/predictions_csv", ["ticker", "timestamp"], single_file=False)
     pairs = table.select(F.col("actual_target").alias("actual"), F.col("prediction").alias("predicted"),
                          "actual_return", "timestamp")
     write_parquet(M.confusion_matrix(pairs), f"{out_dir}/confusion")
@@ -268,7 +320,7 @@ def winner_logistic_scores(spark: SparkSession, tables_dir: str, as_of=None) ->
     scores = score_winner_logistic(bars, path, as_of).checkpoint()
     scores.write.mode("append").parquet(f"{path}/prediction_log")
     out = job_dir(spark, "score_winner_logistic")
-    write_sorted_csv(scores, f"{out}/scores_csv", ["ticker", "timestamp"])
+    write_sorted_csv(scores, f"{out}/scores_csv", ["ticker", "timestamp"], single_file=False)
     return scores
 
 
@@ -300,7 +352,7 @@ def per_ticker_forests(spark: SparkSession, features: DataFrame, out_dir: str,
         rows = split.where(F.col("ticker") == ticker)
         train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
         n_train = train.count()
-        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings, rows=n_train)
+        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings)
         model.write().overwrite().save(f"{out_dir}/models/{ticker}")
         m = MD.holdout_metrics(MD.score(model, test)).first()
         return (ticker, m.accuracy, m.auc, n_train, test.count())
@@ -316,34 +368,42 @@ def per_ticker_forest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_parquet(per_ticker_forests(spark, features, out), f"{out}/scores")
 
 
-def walk_forward(spark: SparkSession, features: DataFrame, settings: MD.ForestSettings = MD.NEXT_DAY_FOREST,
-                 warmup_months: int = 3, min_rows: int = MIN_TRAINING_ROWS,
-                 max_concurrent: int | None = None) -> DataFrame:
-    """Train on all months before each month, test on that month, for every month after the warm-up.
+def score_months(spark: SparkSession, features: DataFrame, use: Callable[[dt.date, int, DataFrame], object],
+                 settings: MD.ForestSettings = MD.NEXT_DAY_FOREST, warmup_months: int = 3,
+                 min_rows: int = MIN_TRAINING_ROWS, max_concurrent: int | None = None) -> list:
+    """Train on all months before each month, score that month, for every month after the warm-up.
 
     Each ticker's last row before the test month is left out of training,
-    because its label looks into the test month.
+    because its label looks into the test month. Returns what
+    ``use(month, training rows, scored rows)`` returns for each month with enough training rows.
     """
     checkpoint_root(spark)
     labelled = (features.where(F.col("target").isNotNull())
                 .select("ticker", "timestamp", *FT.NEXT_DAY_FEATURES, "target")
                 .withColumn("month", F.trunc(utc_date("timestamp"), "month"))
+                .withColumn("next_month", F.lead("month").over(Window.partitionBy("ticker").orderBy("timestamp")))
                 .checkpoint())
     months = [r.month for r in labelled.select("month").distinct().orderBy("month").collect()]
 
     def evaluate(month: dt.date):
-        before = labelled.where(F.col("month") < F.lit(month))
-        last = F.max("timestamp").over(Window.partitionBy("ticker"))
-        train = before.withColumn("_last", last).where(F.col("timestamp") < F.col("_last")).drop("_last")
+        train = labelled.where(F.col("next_month") < F.lit(month))
         n_train = train.count()
         if n_train < min_rows:
             return None
         test = labelled.where(F.col("month") == F.lit(month))
-        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings, rows=n_train)
-        m = MD.holdout_metrics(MD.score(model, test)).first()
-        return (month, n_train, test.count(), m.accuracy, m.auc)
+        return use(month, n_train, MD.score(MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings), test))
+
+    return [r for r in MD.run_concurrently(evaluate, months[warmup_months:], max_concurrent) if r]
+
 
-    results = [r for r in MD.run_concurrently(evaluate, months[warmup_months:], max_concurrent) if r]
+def walk_forward(spark: SparkSession, features: DataFrame, settings: MD.ForestSettings = MD.NEXT_DAY_FOREST,
+                 **options) -> DataFrame:
+    """Out-of-sample accuracy and ROC area per month; further ``options`` are those of ``score_months``."""
+    def measure(month: dt.date, n_train: int, scored: DataFrame):
+        m = MD.holdout_metrics(scored).first()
+        return (month, n_train, scored.count(), m.accuracy, m.auc)
+
+    results = score_months(spark, features, measure, settings, **options)
     return spark.createDataFrame(results, "month date, n_train long, n_test long, accuracy double, auc double")
 
 
@@ -352,3 +412,36 @@ def walk_forward_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = FT.next_day_features(load_canonical(spark, tables_dir))
     out = job_dir(spark, "walk_forward_evaluation")
     return write_parquet(walk_forward(spark, features), f"{out}/months")
+
+
+def backtest(bars: DataFrame, scores: DataFrame) -> DataFrame:
+    """Daily mean return of the tickers predicted to rise, beside that of all tickers, and both compounded.
+
+    ``scores`` holds ``ticker, timestamp, probability``. A score's outcome is the return of the ticker's
+    next bar; scores without one are left out, and a day without a predicted rise earns 0.
+    """
+    following = F.lead("return").over(Window.partitionBy("ticker").orderBy("timestamp"))
+    outcomes = FT.indicators(bars).select("ticker", "timestamp", following.alias("outcome")).where("outcome IS NOT NULL")
+    rise = F.col("probability") > 0.5
+    daily = (scores.join(outcomes, ["ticker", "timestamp"]).groupBy(utc_date("timestamp").alias("date"))
+             .agg(F.count("*").alias("tickers"), F.count(F.when(rise, 1)).alias("held"),
+                  F.avg("outcome").alias("market_return"),
+                  F.coalesce(F.avg(F.when(rise, F.col("outcome"))), F.lit(0.0)).alias("strategy_return")))
+    so_far = Window.orderBy("date")  # one row per day
+    return daily.select("*", F.product(1 + F.col("market_return")).over(so_far).alias("market_growth"),
+                        F.product(1 + F.col("strategy_return")).over(so_far).alias("strategy_growth"))
+
+
+def walk_forward_backtest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily result of following forests trained on earlier months only."""
+    bars, out = load_canonical(spark, tables_dir), job_dir(spark, "walk_forward_backtest")
+
+    def keep(month: dt.date, n_train: int, scored: DataFrame) -> str:
+        path = f"{out}/scores/{month}"
+        scored.select("ticker", "timestamp", "probability").write.parquet(path)
+        return path
+
+    paths = score_months(spark, FT.next_day_features(bars), keep)
+    scores = (spark.read.parquet(*paths) if paths
+              else spark.createDataFrame([], "ticker string, timestamp timestamp, probability double"))
+    return backtest(bars, scores)

@@ -1,14 +1,12 @@
 """Continuous scoring: keep the prediction table current as the ingest stream changes bars.
 
 Each micro-batch of vendor responses is first upserted into the bar table.
-Then only what can have changed is scored again: features are causal (a
-row's features depend on that row and earlier rows only), so for every
-ticker the micro-batch touched, only predictions on or after its earliest
-touched day can change. Features are recomputed over the ticker's daily
-series (bounded by its history), the model scores just the rows from that
-day on, earlier predictions are carried over, and the ticker's partitions of
-the prediction table (partitioned by ticker) are replaced with dynamic
-partition overwrite. Other tickers' predictions stay as they are.
+Then the tickers it touched are scored again from their stored bars, and
+their partitions of the prediction table (partitioned by ticker) are replaced
+with dynamic partition overwrite; other tickers' predictions stay as they
+are. Until a first complete scoring has been written, every ticker is scored.
+Predictions are never carried over from the table being replaced, so a
+micro-batch that stopped half-way is made good by its replay.
 """
 
 from __future__ import annotations
@@ -16,20 +14,18 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.functions import utc_date, utc_today
 from barwright.operators import bars as B
-from barwright.operators import features as FT
-from barwright.operators import models as MD
 from barwright.operators import upsert as U
 from barwright.plans.ingest import vendor_batch
-from barwright.schemas import PREDICTION_COLUMNS
+from barwright.plans.models import score_all_bars
 from barwright.sources import storage
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = "_COMPLETE"
+
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Replace the prediction partitions of the tickers present in ``predictions``."""
@@ -37,39 +33,27 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("ticker").parquet(path))
 
 
-def rescore_since(spark: SparkSession, table_path: str, model_path: str, predictions_path: str,
-                  since: DataFrame, as_of=None) -> DataFrame:
-    """Predictions of the tickers in ``since`` (ticker, since), re-scored from each ticker's ``since`` day.
-
-    Returns every prediction row of those tickers: new scores from ``since``
-    on, the stored ones before it.
-    """
-    bars = U.read_bar_table(spark, table_path).join(since.select("ticker"), "ticker", "left_semi")
-    feats = (FT.next_day_features(B.canonical_bars(bars)).join(since, "ticker")
-             .where(utc_date("timestamp") >= F.col("since")).drop("since"))
-    scored = MD.score(MD.load_model(model_path), feats)
-    fresh = scored.select("timestamp", "ticker", "prediction", "probability",
-                          F.col("return").alias("actual_return"),
-                          (utc_today() if as_of is None else F.lit(as_of)).cast("date").alias("load_date"))
-    if not storage.exists(spark, predictions_path):
-        return fresh
-    kept = (spark.read.parquet(predictions_path).select(*PREDICTION_COLUMNS).join(since, "ticker")
-            .where(utc_date("timestamp") < F.col("since")).drop("since"))
-    return fresh.unionByName(kept)
+def score_stored_bars(spark: SparkSession, table_path: str, model_path: str,
+                      tickers: DataFrame | None = None, as_of=None) -> DataFrame:
+    """Predictions for every stored bar with complete features, of all tickers or those in ``tickers``."""
+    bars = U.read_bar_table(spark, table_path)
+    if tickers is not None:
+        bars = bars.join(tickers, "ticker", "left_semi")
+    return score_all_bars(B.canonical_bars(bars), model_path, as_of)
 
 
 def start_scoring(responses: DataFrame, table_path: str, model_path: str, predictions_path: str,
                   checkpoint: str, as_of=None, available_now: bool = True) -> StreamingQuery:
-    """Upsert each micro-batch into the bar table, then re-score what it can have changed."""
+    """Upsert each micro-batch into the bar table, then score the tickers it touched."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = vendor_batch(batch).checkpoint()
         report = U.upsert_bars(spark, table_path, keys)
-        since = keys.groupBy("ticker").agg(F.min("day").alias("since"))
-        # Materialised before the write, because the write replaces the partitions it reads.
-        updated = rescore_since(spark, table_path, model_path, predictions_path, since, as_of).checkpoint()
-        write_predictions(updated, predictions_path)
+        complete = f"{predictions_path}/{_COMPLETE}"
+        touched = keys.select("ticker").distinct() if storage.exists(spark, complete) else None
+        write_predictions(score_stored_bars(spark, table_path, model_path, touched, as_of), predictions_path)
+        storage.touch(spark, complete)
         log.info("micro-batch %s: %s", batch_id, report)
 
     writer = responses.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -121,3 +121,62 @@ def test_walk_forward_months(spark):
     got = PM.walk_forward(spark, FT.next_day_features(bars), SMALL).orderBy("month").toPandas()
     assert len(got) > 0 and got.n_train.is_monotonic_increasing
     assert got.accuracy.between(0, 1).all()
+
+
+def test_a_flat_ticker_gets_its_own_model(spark, scratch):
+    flat = random_walk(spark, tickers=("FLAT",), days=200).withColumn("close", F.lit(10.0))
+    bars = random_walk(spark, tickers=("AA",), days=200).unionByName(flat)
+    out = os.path.join(scratch, f"per-ticker-{uuid.uuid4().hex}")
+    got = {r.ticker: r for r in PM.per_ticker_forests(spark, FT.next_day_features(bars), out, SMALL).collect()}
+    assert set(got) == {"AA", "FLAT"}
+    assert (got["FLAT"].accuracy, got["FLAT"].auc) == (1.0, None)
+
+
+def test_accuracy_drops_only_for_the_feature_that_decides(spark):
+    rows = [(f"T{i % 7}", dt.datetime(2023, 1, 1) + dt.timedelta(days=i), float(i % 2), 1.0, i % 2) for i in range(400)]
+    data = spark.createDataFrame(rows, "ticker string, timestamp timestamp, signal double, noise double, target int")
+    model = MD.fit_forest(data, ["signal", "noise"], MD.ForestSettings(num_trees=3, max_depth=2, feature_subset="all"))
+    drops = {r.feature: r.accuracy_drop for r in MD.accuracy_drops(model, data, ["signal", "noise"]).collect()}
+    assert drops["noise"] == 0 and 0.3 < drops["signal"] < 0.7
+
+
+def test_numbered_rows_keep_their_order_over_partitions(spark):
+    rows = MD.numbered(spark.range(1000).repartition(7), F.col("id").desc()).collect()
+    assert sorted((r._n, r.id) for r in rows) == [(i, 999 - i) for i in range(1000)]
+
+
+def test_outlook_ranks_every_ticker_that_can_be_scored(spark, scratch):
+    bars = random_walk(spark).unionByName(random_walk(spark, tickers=("NEW",), days=3))
+    path = os.path.join(scratch, f"model-{uuid.uuid4().hex}")
+    PM.train_next_day_forest(spark, FT.next_day_features(bars), path, SMALL).collect()
+    tickers = spark.createDataFrame([("AA",), ("BB",), ("NEW",), ("GONE",)], "ticker string")
+    got = {r.ticker: r for r in PM.next_day_outlook(bars, tickers, MD.load_model(path), "2024-01-01").collect()}
+    assert set(got) == {"AA", "BB", "NEW"}
+    assert (got["NEW"]["rank"], got["NEW"].probability, got["NEW"].prediction) == (None, None, None)
+    assert [r.ticker for r in sorted((got["AA"], got["BB"]), key=lambda r: (-r.probability, r.ticker))] == [
+        t for _, t in sorted((got[t]["rank"], t) for t in ("AA", "BB"))]
+    assert got["AA"].timestamp == dt.datetime(2023, 1, 1) + dt.timedelta(days=159)
+
+
+def test_backtest_compounds_the_next_bar_of_held_tickers(spark):
+    day = [dt.datetime(2023, 1, i) for i in (2, 3, 6)]
+    bars = spark.createDataFrame([("A", day[0], 1.0, 10.0, 1.0), ("A", day[1], 1.0, 11.0, 1.0), ("A", day[2], 1.0, 22.0, 1.0),
+                                  ("B", day[0], 1.0, 10.0, 1.0), ("B", day[1], 1.0, 5.0, 1.0)], BARS)
+    scores = spark.createDataFrame([("A", day[0], 0.9), ("B", day[0], 0.5), ("A", day[1], 0.1), ("B", day[1], 0.9),
+                                    ("A", day[2], 0.9)], "ticker string, timestamp timestamp, probability double")
+    first, second = PM.backtest(bars, scores).orderBy("date").collect()
+    assert (first.date, first.tickers, first.held, second.tickers, second.held) == (day[0].date(), 2, 1, 1, 0)
+    assert list(first)[3:] == pytest.approx([-0.2, 0.1, 0.8, 1.1])
+    assert list(second)[3:] == pytest.approx([1.0, 0.0, 1.6, 1.1])
+
+
+def test_supplied_returns_and_labels_are_kept(spark):
+    bars = random_walk(spark, tickers=("AA",), days=40).withColumn("return", F.rand(1)).withColumn("target", F.lit(7))
+    plain = {r.timestamp: r for r in FT.features_of_delivered_table(bars).collect()}
+    untidy = bars.toDF(" Ticker", "TIMESTAMP", "Open ", "Close", "VOLUME", " Return", "Target ")
+    assert {r.timestamp: r for r in FT.features_of_delivered_table(untidy).collect()} == plain and len(plain) > 10
+    given = {r.timestamp: r["return"] for r in bars.collect()}
+    assert all(r["return"] == given[t] and r.target == 7 for t, r in plain.items())
+    assert FT.features_of_delivered_table(bars.drop("volume", "open")).count() == 0
+    with pytest.raises(ValueError):
+        FT.features_of_delivered_table(bars.drop("return", "open"))
