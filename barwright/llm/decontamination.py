@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.session import checkpoint_root
 from barwright.sources.tables import read_table
 
 SEED_WORDS = 3
@@ -24,13 +26,17 @@ SEED_SPREAD = 4
 MIN_ITEM_WORDS = 8
 MIN_SHARE = 0.5
 ITEMS_TOGETHER = 5_000
+FOUND_SCHEMA = "doc_id long, item_id long, share double, end_word long"
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-_PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_PLAIN = bytes.maketrans(string.punctuation.encode() + string.ascii_uppercase.encode(),
+                         b" " * len(string.punctuation) + string.ascii_lowercase.encode())
 
 
 def plain_words(text: bytes) -> list[bytes]:
-    """Words of a lower-cased text, without ASCII punctuation."""
+    """Words of a UTF-8 text in lower case, without ASCII punctuation."""
+    if not text.isascii():
+        text = text.decode("utf-8", "replace").lower().encode()
     return text.translate(_PLAIN).split()
 
 
@@ -134,21 +140,41 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_share
     documents hold by chance. The benchmark is taken in blocks of a fixed number of items, each sent
     to all executors, so that its size has no limit.
     """
-    spark = documents.sparkSession
-    texts = documents.where("text is not null").select("doc_id", F.lower("text").cast("binary").alias("text"))
-    rows = benchmark.where("text is not null").select("item_id", F.lower("text").cast("binary").alias("text"))
-    found = spark.createDataFrame([], "doc_id long, item_id long, share double, end_word long")
-    block: list[tuple[int, bytes]] = []
-    for row in rows.toLocalIterator():
-        block.append((row["item_id"], bytes(row["text"])))
-        if len(block) == ITEMS_TOGETHER:
-            found = found.union(_search(texts, BenchmarkIndex(block, min_words), min_share))
-            block = []
-    return found.union(_search(texts, BenchmarkIndex(block, min_words), min_share)) if block else found
-
-
-def _search(texts: DataFrame, index: BenchmarkIndex, min_share: float) -> DataFrame:
-    """The items of one block in all documents."""
+    texts = documents.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+    found = documents.sparkSession.createDataFrame([], FOUND_SCHEMA)
+    for index in _indexes(texts, benchmark, min_words):
+        found = found.union(_search(texts, index, min_share))
+    return found
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,
+                      min_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item, unchanged; see ``contaminated_documents``.
+
+    Every row is judged by its own text where it is read, so that nothing is shuffled, and rows with a
+    null or repeated ``doc_id`` are treated like any other. A benchmark of several blocks has the documents
+    checkpointed between them, so that a task never holds more than one block."""
+    texts = documents.where("text is not null").select(F.col("text").cast("binary").alias("text"))
+    for block, index in enumerate(_indexes(texts, benchmark, min_words)):
+        if block:
+            checkpoint_root(documents.sparkSession)
+            documents = documents.checkpoint()
+        documents = _without_items(documents, index, min_share)
+    return documents
+
+
+def _indexes(texts: DataFrame, benchmark: DataFrame, min_words: int) -> Iterator[BenchmarkIndex]:
+    """The benchmark in blocks of ``ITEMS_TOGETHER`` items, with seeds chosen by their frequency in ``texts``."""
+    rows = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
+    items = ((row["item_id"], bytes(row["text"])) for row in rows.toLocalIterator())
+    while block := list(islice(items, ITEMS_TOGETHER)):
+        index = BenchmarkIndex(block, min_words)
+        index.choose_seeds(_triple_frequency(texts, index))
+        yield index
+
+
+def _triple_frequency(texts: DataFrame, index: BenchmarkIndex) -> np.ndarray:
+    """The number of texts that hold each word triple of the index."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(index.keys), np.int64)
         for batch in batches:
@@ -159,8 +185,11 @@ def _search(texts: DataFrame, index: BenchmarkIndex, min_share: float) -> DataFr
     frequency = np.zeros(len(index.keys), np.int64)
     for row in texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).collect():
         frequency[row[0]] = row[1]
-    index.choose_seeds(frequency)
+    return frequency
+
 
+def _search(texts: DataFrame, index: BenchmarkIndex, min_share: float) -> DataFrame:
+    """The items of one block in all documents."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(doc, *hit) for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
@@ -168,13 +197,18 @@ def _search(texts: DataFrame, index: BenchmarkIndex, min_share: float) -> DataFr
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "item_id", "share", "end_word"])
 
-    return texts.mapInArrow(search, "doc_id long, item_id long, share double, end_word long")
+    return texts.mapInArrow(search, FOUND_SCHEMA)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    found = contaminated_documents(documents, benchmark, min_share).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+def _without_items(documents: DataFrame, index: BenchmarkIndex, min_share: float) -> DataFrame:
+    """The documents that hold no item of one block."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [next(find_items(index, (text.as_py() or "").encode(), min_share), None) is None
+                     for text in batch.column("text")]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def contamination_table(spark: SparkSession, tables_dir: str) -> DataFrame:

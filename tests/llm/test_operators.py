@@ -107,6 +107,18 @@ def test_edited_benchmark_items_are_found(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [2, 3]
 
 
+def test_benchmark_in_several_blocks_and_documents_without_id(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_TOGETHER", 1)
+    first, second = prose(7, 20), prose(8, 20)
+    docs = spark.createDataFrame([(None, f"É {first}", 1), (None, prose(1, 50), 2), (3, second.upper(), 3), (3, "", 4), (5, None, 5)],
+                                 "doc_id long, text string, item_id int")
+    items = spark.createDataFrame([(1, first), (2, second), (3, None)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(r.item_id for r in kept.collect()) == [2, 4, 5]
+    assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 5
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((300, 8))
