@@ -7,6 +7,9 @@ them except the bucket boundaries of the ROC area, a bounded list.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,13 +126,14 @@ def _auc_from_cells(cells: DataFrame, order: list[str], extra: list[str] = ()) -
         "positives", "negatives", *extra)
 
 
-def _score_buckets(scored: DataFrame, score: str, buckets: int, relative_error: float) -> Column:
-    """Bucket index of a score between approximate quantile boundaries (ascending)."""
+def _with_score_buckets(rows: DataFrame, score: str, of: DataFrame, buckets: int, relative_error: float) -> DataFrame:
+    """``rows`` with the bucket ``_b`` of their score, between approximate quantiles of the scores of ``of``."""
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(scored.approxQuantile(score, probs, relative_error)))
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    # Number of boundaries at or below the score: monotone in the score.
-    return F.size(F.filter(arr, lambda b: b <= F.col(score)))
+    bounds = sorted({b for b in of.approxQuantile(score, probs, relative_error) if math.isfinite(b)})
+    if not bounds:
+        return rows.withColumn("_b", F.lit(0.0))
+    return Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=score, outputCol="_b",
+                      handleInvalid="keep").transform(rows)
 
 
 def accuracy_and_auc(scored: DataFrame, score: str = "probability", label: str = "target",
@@ -162,7 +166,7 @@ def roc_auc_exact(scored: DataFrame, score: str = "score", label: str = "label")
     per_score = data.groupBy(score).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
         F.sum((F.col(label) == 0).cast("long")).alias("_neg"))
-    cells = per_score.withColumn("_b", _score_buckets(per_score, score, AUC_BUCKETS, 1e-4))
+    cells = _with_score_buckets(per_score, score, per_score, AUC_BUCKETS, 1e-4)
     return _auc_from_cells(cells, [score])
 
 
@@ -177,8 +181,8 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
     """
     data = scored.where(F.col(score).isNotNull()).select(score, label)
     negatives = data.where(F.col(label) == 0)
-    b = _score_buckets(negatives, score, buckets, 1.0 / (4 * buckets))
-    cells = (data.withColumn("_b", b).groupBy("_b").agg(
+    bucketed = _with_score_buckets(data, score, negatives, buckets, 1.0 / (4 * buckets))
+    cells = (bucketed.groupBy("_b").agg(
         F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
         F.sum((F.col(label) == 0).cast("long")).alias("_neg")))
     return _auc_from_cells(cells.withColumn("_k", F.col("_b")), ["_k"])

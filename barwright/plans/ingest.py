@@ -8,6 +8,8 @@ table leaves it unchanged.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,15 +17,17 @@ from pyspark.sql import types as T
 from barwright.functions import utc_date, utc_midnight
 from barwright.operators import landing as L
 from barwright.operators import trades as TR
+from barwright.operators import untyped
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
-from barwright.operators.coverage import ingest_plan
+from barwright.operators.bars import normalized_ticker
+from barwright.operators.coverage import gap_fills, ingest_plan
 from barwright.operators.joins import join_small
-from barwright.plans.reports import TRADE_DAILY_BARS_SQL, VENDOR_BARS_SQL
+from barwright.plans.reports import TRADE_DAILY_BARS_SQL, VENDOR_BARS_SQL, VENDOR_LATEST_BARS_SQL
 from barwright.plans.sqlparts import as_utc, day_to_midnight, utc_day
 from barwright.schemas import BAR_COLUMNS
 from barwright.session import checkpoint_root, job_dir, table_home
-from barwright.sources import sinks
+from barwright.sources import sinks, storage
 from barwright.sources.tables import read_bar_store, read_responses, read_table
 
 
@@ -38,9 +42,15 @@ def vendor_batch(responses: DataFrame) -> DataFrame:
     return U.last_values_per_key(rows, ["fetched_at", "request_id"])
 
 
-def landing_batch(lines: DataFrame) -> DataFrame:
+def parsed_landing_lines(lines: DataFrame) -> DataFrame:
+    """Landing lines parsed once and kept in the shared folder for all later uses."""
+    checkpoint_root(lines.sparkSession)
+    return L.classified_lines(lines).checkpoint()
+
+
+def landing_batch(classified: DataFrame) -> DataFrame:
     """Per-key final values of accepted landing files applied in landing order (ties by file_id)."""
-    rows = L.accepted_rows(lines)
+    rows = L.accepted_rows(classified)
     return U.last_values_per_key(rows, ["landed_at", "file_id"])
 
 
@@ -59,10 +69,10 @@ def ingest_vendor_bars(spark: SparkSession, table_path: str, responses: DataFram
 def load_landing_files(spark: SparkSession, table_path: str, lines: DataFrame,
                        seed: DataFrame | None = None, quarantine_path: str | None = None) -> dict:
     """Validate landing files, quarantine rejected ones, upsert the accepted ones."""
-    report = {}
+    report, parsed = {}, parsed_landing_lines(lines)
     if quarantine_path:
-        report["quarantined_lines"] = sinks.write_counted(L.bad_lines(lines), quarantine_path, mode="append")
-    report.update(U.upsert_bars(spark, table_path, landing_batch(lines), seed))
+        report["quarantined_lines"] = sinks.write_counted(L.bad_lines(parsed), quarantine_path, mode="append")
+    report.update(U.upsert_bars(spark, table_path, landing_batch(parsed), seed))
     return report
 
 
@@ -80,7 +90,7 @@ def append_history(spark: SparkSession, table_path: str, lines: DataFrame,
     """
     U.create_bar_table(spark, table_path, seed)
     U.recover_interrupted(spark, table_path)  # else its staged months would later replace the appended rows
-    rows = L.accepted_rows(lines).select(*BAR_COLUMNS)
+    rows = L.accepted_rows(parsed_landing_lines(lines)).select(*BAR_COLUMNS)
     appended = rows.withColumn(U.MONTH, F.date_format(utc_date("timestamp"), "yyyy-MM"))
     loaded = sinks.write_counted(appended, table_path, mode="append", partition_by=[U.MONTH])
     total = U.read_bar_table(spark, table_path).count()
@@ -131,8 +141,9 @@ def append_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: header conformity, line counts, acceptance; rejected lines quarantined."""
     lines = read_table(spark, tables_dir, "landing_lines")
-    sinks.write_parquet(L.bad_lines(lines), f"{job_dir(spark, 'landing_file_check')}/quarantine")
-    return L.file_check(lines)
+    parsed = parsed_landing_lines(lines)
+    sinks.write_parquet(L.bad_lines(parsed), f"{job_dir(spark, 'landing_file_check')}/quarantine")
+    return L.file_check(lines, parsed)
 
 
 _LANDING_CSV_SCHEMA = T.StructType([
@@ -373,3 +384,97 @@ def daily_ingest_table(spark: SparkSession, tables_dir: str, as_of="2025-01-01")
     report = daily_ingest(spark, path, watchlist, trades, as_of, read_bar_store(spark, tables_dir))
     sinks.write_report(spark, report, f"{run_dir}/load_report")
     return U.read_bar_table(spark, path)
+
+
+# --- Filling gaps from every source -------------------------------------------
+
+
+def fill_bar_gaps(spark: SparkSession, table_path: str, watchlist: DataFrame, responses: DataFrame,
+                  lines: DataFrame, trades: DataFrame, seed: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """Add to the bar table the days that active tickers lack, from vendor bars, landing files or trades.
+
+    Stored rows stay as they are. Returns the added bars with their source, and how many each source gave.
+    """
+    checkpoint_root(spark)
+    U.create_bar_table(spark, table_path, seed)
+    U.recover_interrupted(spark, table_path)
+    rows = L.accepted_rows(parsed_landing_lines(lines)).withColumn("ticker", normalized_ticker())
+    landed = U.last_values_per_key(rows, ["landed_at", "file_id"])
+    trade_bars = TR.trade_daily_bars(trades).withColumn("day", utc_date("timestamp"))
+    fills = gap_fills(U.read_bar_table(spark, table_path), watchlist, V.latest_vendor_bars(responses), landed,
+                      trade_bars).checkpoint()
+    report = {"vendor": 0, "landing": 0, "trades": 0} | {r[0]: r[1] for r in fills.groupBy("source").count().collect()}
+    report |= U.upsert_bars(spark, table_path, fills.drop("source"))
+    return fills.select("ticker", utc_midnight("day").alias("timestamp"), "open", "close", "volume", "source"), report
+
+
+def filled_gap_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars that were missing from the stored table and have been added, with their source."""
+    run_dir = job_dir(spark, "fill_bar_gaps")
+    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size", "received_at"])
+    fills, report = fill_bar_gaps(spark, f"{run_dir}/bars", read_table(spark, tables_dir, "watchlist"),
+                                  read_responses(spark, tables_dir), read_table(spark, tables_dir, "landing_lines"),
+                                  trades, read_bar_store(spark, tables_dir))
+    sinks.write_report(spark, report, f"{run_dir}/load_report")
+    return fills
+
+
+FILL_BAR_GAPS_SQL = f"""
+WITH active AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM watchlist WHERE active),
+v AS ({VENDOR_LATEST_BARS_SQL}),
+landed AS (
+  SELECT upper(trim(ticker)) AS ticker, CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT) AS dnum,
+         open, close, volume,
+    row_number() OVER (PARTITION BY upper(trim(ticker)), CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT)
+      ORDER BY landed_at DESC, file_id DESC, timestamp DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+               volume DESC NULLS LAST) AS rn
+  FROM ({LANDING_ACCEPTED_ROWS_SQL}) a),
+found AS (
+  SELECT 1 AS rank, 'vendor' AS source, ticker, CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT) AS dnum,
+         open, close, CAST(coalesce(trunc(volume), 0) AS DOUBLE) AS volume
+  FROM v WHERE open IS NOT NULL AND close IS NOT NULL
+  UNION ALL SELECT 2, 'landing', ticker, dnum, open, close, volume FROM landed WHERE rn = 1
+  UNION ALL SELECT 3, 'trades', ticker, dnum, open, close, volume FROM ({TRADE_BATCH_SQL}) t
+  WHERE dnum IN (SELECT CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT) FROM v)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, dnum ORDER BY rank) AS rn FROM found
+  WHERE ticker IN (SELECT ticker FROM active WHERE ticker IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM bar_store s WHERE s.ticker = found.ticker AND {utc_day('s.timestamp')} = found.dnum))
+SELECT ticker, {day_to_midnight('dnum')} AS timestamp, open, close, volume, source FROM ranked WHERE rn = 1
+"""
+
+
+# --- Files of unknown column types --------------------------------------------
+
+
+def load_untyped_files(spark: SparkSession, home: str, lines: DataFrame, mode: str = "append") -> tuple[DataFrame, DataFrame]:
+    """Load headed CSV files into one typed table per header below ``home``, appending or overwriting.
+
+    Returns the columns of each table and, per table, its folder, rows loaded and total rows. Appending to a
+    table whose columns have other types raises before anything is written.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, got {mode!r}")
+    checkpoint_root(spark)
+    split = untyped.split_files(lines).checkpoint()
+    sinks.write_parquet(untyped.rejected_files(split), f"{home}/rejected", mode="append")
+    accepted = untyped.accepted_lines(split)
+    columns = untyped.column_types(accepted).checkpoint()
+    tables = []
+    for row in columns.groupBy("header").agg(F.sort_array(F.collect_list(F.struct("position", "type"))).alias("types"),
+                                             F.max("rows").alias("rows")).collect():
+        path = f"{home}/tables/{hashlib.sha1(row.header.encode()).hexdigest()[:16]}"
+        tables.append((row.header, path, row.rows, untyped.typed_rows(accepted, row.header, [t.type for t in row.types])))
+    for header, path, _, rows in tables:
+        if mode == "append" and storage.exists(spark, f"{path}/_SUCCESS") and spark.read.parquet(path).dtypes != rows.dtypes:
+            raise ValueError(f"the stored columns of {header!r} have other types; load into a new folder or overwrite")
+    loaded = [(header, path, n, sinks.write_parquet(rows, path, mode).count()) for header, path, n, rows in tables]
+    return columns, spark.createDataFrame(loaded, "header string, path string, rows_loaded long, total_rows long")
+
+
+def untyped_file_columns(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
+    """The columns found in the landing files, read as CSV of unknown types and loaded into typed tables."""
+    home = job_dir(spark, "load_untyped_csv")
+    columns, report = load_untyped_files(spark, home, read_table(spark, tables_dir, "landing_lines"), mode)
+    report.write.parquet(f"{home}/load_report")
+    return columns

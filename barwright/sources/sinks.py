@@ -116,11 +116,6 @@ def read_csv(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") ->
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV and infer the column types (exploration only)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Save ``df`` as the catalog table ``catalog.schema.table`` (or ``schema.table``).
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators import landing as L
 from barwright.operators import upsert as U
-from barwright.plans.ingest import landing_batch, vendor_batch
+from barwright.plans.ingest import landing_batch, parsed_landing_lines, vendor_batch
 from barwright.schemas import AGG_RESPONSE_SCHEMA, LANDING_LINE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -69,13 +69,12 @@ def start_landing_ingest(lines: DataFrame, table_path: str, checkpoint: str, qua
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch.persist()
+        files = parsed_landing_lines(batch)
         bad = L.bad_lines(files).withColumn("batch_id", F.lit(batch_id))
         quarantined = bad.count()
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         report = U.upsert_bars(spark, table_path, landing_batch(files))
         report["quarantined_lines"] = quarantined
-        files.unpersist()
         _record(spark, report_path, batch_id, report)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

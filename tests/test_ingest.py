@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.operators import landing as L
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
-from barwright.plans.ingest import planned_trades, vendor_batch
+from barwright.plans.ingest import fill_bar_gaps, load_untyped_files, planned_trades, vendor_batch
 from barwright.schemas import AGG_RESPONSE_SCHEMA, LANDING_LINE_SCHEMA
 from barwright.sources import sinks
 
@@ -81,15 +81,16 @@ def test_landing_headers_parsing_and_acceptance(spark):
         4: "ticker,timestamp,open,close,volume\nDDD,2024-03-07,n/a,2,3\nDDD,2024-03",
         5: "ticker,timestamp,open,close,volume\nEEE,2024-02-30,1,2,3",
     }
-    check = {r.file_id: r for r in L.file_check(lines_frame(spark, files)).collect()}
+    lines = L.classified_lines(lines_frame(spark, files))
+    check = {r.file_id: r for r in L.file_check(lines_frame(spark, files), lines).collect()}
     assert [check[i].header_ok for i in range(1, 6)] == [True, True, False, True, True]
     assert [check[i].accepted for i in range(1, 6)] == [True, True, True, False, False]
     assert (check[1].data_lines, check[4].bad_lines) == (1, 2)
-    parsed = {(r.file_id, r.line_no): r for r in L.accepted_rows(lines_frame(spark, files)).collect()}
+    parsed = {(r.file_id, r.line_no): r for r in L.accepted_rows(lines).collect()}
     assert parsed[(1, 2)].timestamp == dt.datetime(2024, 3, 7, 6)
     assert parsed[(2, 2)].ticker == "bbb " and parsed[(2, 2)].volume is None
     assert parsed[(2, 3)].timestamp == dt.datetime(2024, 3, 8) and parsed[(2, 3)].volume == 60600113.0
-    assert sorted(r.line_no for r in L.bad_lines(lines_frame(spark, files)).where("file_id = 4").collect()) == [2, 3]
+    assert sorted(r.line_no for r in L.bad_lines(lines).where("file_id = 4").collect()) == [2, 3]
 
 
 def response(spark, rid, ticker, status, fetched, bars, count=None):
@@ -187,3 +188,45 @@ def test_outputs_are_numbered_and_the_newest_published_one_is_current(spark, scr
     spark.range(1).write.parquet(f"{sinks.next_output(spark, home)}/rows")  # stopped before it was published
     assert sinks.current_output(spark, home) == published[1]
     assert spark.read.parquet(f"{published[1]}/rows").count() == 5
+
+
+def test_gaps_are_filled_from_the_first_source_and_only_once(spark, scratch):
+    stored = spark.createDataFrame([("A", d(1), 1.0, 1.0, 1.0)], BARS)
+    watchlist = spark.createDataFrame([(" a ", True), ("B", False), ("C", None)], "ticker string, active boolean")
+    ms = {i: int(d(i).replace(tzinfo=dt.UTC).timestamp() * 1000) for i in range(1, 7)}
+    vendor = response(spark, "r", "A", "OK", d(9), [(ms[1], 9.0, 9.0, 9.0), (ms[2], 2.0, 2.0, 2.9), (ms[3], None, 3.0, 3.0),
+                                                    (ms[4], None, 4.0, 4.0)])
+    lines = lines_frame(spark, {1: "ticker,date,open,close,volume\na,2024-01-02,7,7,7\n a,2024-01-03,3,3.5,\nB,2024-01-03,1,1,1"})
+    trades = spark.createDataFrame([(i, "A", dt.datetime(2024, 1, i, 15), float(i), 10, d(9)) for i in range(1, 7)],
+                                   "trade_id long, ticker string, ts timestamp, price double, size long, received_at timestamp")
+    path = os.path.join(scratch, f"gaps-{uuid.uuid4().hex}")
+    fills, report = fill_bar_gaps(spark, path, watchlist, vendor, lines, trades, stored)
+    got = sorted((r.ticker, r.timestamp, r.close, r.volume, r.source) for r in fills.collect())
+    assert got == [("A", d(2), 2.0, 2.0, "vendor"), ("A", d(3), 3.5, None, "landing"), ("A", d(4), 4.0, 10.0, "trades")]
+    assert report == {"vendor": 1, "landing": 1, "trades": 1, "rows_loaded": 3, "total_rows": 4}
+    assert ("A", d(1), 1.0) in rows(U.read_bar_table(spark, path))
+    assert fill_bar_gaps(spark, path, watchlist, vendor, lines, trades)[0].count() == 0
+
+
+def test_untyped_files_load_into_typed_tables(spark, scratch):
+    files = {
+        1: "N, Price ,day,at,note,none\r\n1,2,2024-01-02,2024-01-02,x,\r\n\r\n-7,.5,,2024-01-02T03:04:05Z,5\r,\r\n",
+        2: "n,price,day,at,note,none\n3,,2024-01-03,,,",
+        3: "n,price\n1,2\n1",
+        4: "n,n,\n99999999999999999999, 1,2024-02-30",
+        5: "only,header",
+    }
+    home = os.path.join(scratch, f"untyped-{uuid.uuid4().hex}")
+    columns, report = load_untyped_files(spark, home, lines_frame(spark, files))
+    got = sorted((r.header, r.position, r.type, r.rows, r.nulls) for r in columns.collect())
+    kinds = [("long", 0), ("double", 1), ("date", 1), ("timestamp", 1), ("string", 1), ("string", 3)]
+    assert got == [("n,n,", 1, "double", 1, 0), ("n,n,", 2, "string", 1, 0), ("n,n,", 3, "string", 1, 0),
+                   *[("n,price,day,at,note,none", i, kind, 3, nulls) for i, (kind, nulls) in enumerate(kinds, 1)]]
+    assert [r.file_id for r in spark.read.parquet(f"{home}/rejected").collect()] == [3]
+    table = spark.read.parquet({r.header: r.path for r in report.collect()}["n,price,day,at,note,none"])
+    assert dict(table.dtypes) == {"n": "bigint", "price": "double", "day": "date", "at": "timestamp", "note": "string", "none": "string"}
+    assert {r.n: r["at"] for r in table.collect()} == {1: d(2), -7: dt.datetime(2024, 1, 2, 3, 4, 5), 3: None}
+    again = load_untyped_files(spark, home, lines_frame(spark, {2: files[2], 6: files[1]}))[1].collect()
+    assert [(r.rows_loaded, r.total_rows) for r in again] == [(3, 6)]
+    replaced = load_untyped_files(spark, home, lines_frame(spark, {2: files[2]}), "overwrite")[1].collect()
+    assert [(r.rows_loaded, r.total_rows) for r in replaced] == [(1, 1)]
