@@ -1,10 +1,11 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Three words in a row that are rare in the corpus lead from a document to an item; Smith-Waterman
-alignment of the words around them then tells how much of the item is there. Seeds are chosen by
-comparison: of every few consecutive word triples of an item its rarest becomes a seed, however
-common it is. So a run of a few unchanged words always holds one, and no frequency limit can lose
-an item that itself has become frequent.
+Smith-Waterman alignment tells how much of an item is in a document. Only passages that can reach the
+wanted share are aligned. Each word of an aligned passage that is changed, added or left out costs score, so
+a good alignment must hold many close pairs: two words of the item with at most one word between them,
+in the item and in the document. An item of ``n`` words has at least ``share * n - 1`` of them, each
+beginning at another word. All but one fewer than that many words of an item, its rarest, are seeds; one of
+them begins a close pair in every copy that the alignment accepts, wherever the edits are.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 from barwright.session import checkpoint_root
 from barwright.sources.tables import read_table
 
-SEED_WORDS = 3
-SEED_SPREAD = 4
+REACH = 2
 MIN_ITEM_WORDS = 8
 MIN_SHARE = 0.5
 ITEMS_TOGETHER = 5_000
@@ -41,7 +41,7 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 class BenchmarkIndex:
-    """The words and word triples of one block of benchmark items."""
+    """The words and close word pairs of one block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, bytes]], min_words: int = MIN_ITEM_WORDS):
         self.ids, self.items, self.words = [], [], {}
@@ -50,41 +50,47 @@ class BenchmarkIndex:
             if len(words) >= min_words:
                 self.ids.append(item_id)
                 self.items.append(np.array([self.words.setdefault(w, len(self.words) + 1) for w in words], np.int64))
-        triples = [self.triples(item) for item in self.items]
-        self.of = np.repeat(np.arange(len(triples)), [len(t) for t in triples])
-        self.at = np.concatenate([np.arange(len(t)) for t in triples]) if triples else np.empty(0, np.int64)
-        self.keys, self.key = np.unique(np.concatenate(triples) if triples else np.empty(0, np.int64), return_inverse=True)
-
-    def triples(self, words: np.ndarray) -> np.ndarray:
-        """A number for each three words in a row; -1 where one of them is in no item."""
-        n, size = len(words) - SEED_WORDS + 1, len(self.words) + 1
-        if n < 1:
-            return np.empty(0, np.int64)
-        a, b, c = words[:n], words[1:n + 1], words[2:]
-        return np.where((a > 0) & (b > 0) & (c > 0), (a * size + b) * size + c, -1)
+        pairs = [self.pairs(item) for item in self.items]
+        self.keys = np.unique(np.concatenate([p[1] for p in pairs])) if pairs else np.empty(0, np.int64)
+        self.pairs_of = [(at, np.searchsorted(self.keys, key)) for at, key in pairs]
+
+    def pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words that begin a close pair, in order, and a number for each pair; words in no item (0) have none."""
+        places, keys = [], []
+        for reach in range(1, REACH + 1):
+            first, second = words[:-reach], words[reach:]
+            at = np.flatnonzero((first > 0) & (second > 0))
+            places.append(at)
+            keys.append(first[at] * (len(self.words) + 1) + second[at])
+        place = np.concatenate(places)
+        order = np.argsort(place, kind="stable")
+        return place[order], np.concatenate(keys)[order]
 
     def look_up(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A document's word numbers (0: in no item), the places where a known triple starts, and which."""
+        """A document's word numbers (0: in no item), the places where a known pair begins, and which."""
         known = self.words.get
         words = np.array([known(w, 0) for w in plain_words(text)], np.int64)
-        triples = self.triples(words)
-        places = np.flatnonzero(triples >= 0)
+        places, pairs = self.pairs(words)
         if not len(places) or not len(self.keys):
             return words, places[:0], places[:0]
-        key = np.minimum(np.searchsorted(self.keys, triples[places]), len(self.keys) - 1)
-        found = self.keys[key] == triples[places]
+        key = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+        found = self.keys[key] == pairs
         return words, places[found], key[found]
 
-    def choose_seeds(self, frequency: np.ndarray, spread: int = SEED_SPREAD) -> None:
-        """Keep of every ``spread`` consecutive triples of an item the one in the fewest documents."""
-        keep = np.zeros(len(self.key), bool)
-        for i in range(len(self.items)):
-            own = np.arange(*np.searchsorted(self.of, [i, i + 1]))
-            for k in range(max(1, len(own) - spread + 1)):
-                part = own[k:k + spread]
-                keep[part[np.argmin(frequency[self.key[part]])]] = True
-        order = np.argsort(self.key[keep], kind="stable")
-        self.seed_key, self.seed_of, self.seed_at = (x[keep][order] for x in (self.key, self.of, self.at))
+    def choose_seeds(self, frequency: np.ndarray, min_share: float) -> None:
+        """Keep the pairs of each item's rarest words, as many that no copy of ``min_share`` can lack them all."""
+        self.needed = [max(1, int(np.ceil(min_share * len(item) - 1e-9)) - 1) for item in self.items]
+        # The longest passage that can score enough: every word of the item, and as many more as that leaves room for.
+        self.longest = np.array([int((3 - 2 * min_share) * len(item)) + 1 for item in self.items], np.int64)
+        keys, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i, (at, key) in enumerate(self.pairs_of):
+            often = np.bincount(at, weights=frequency[key])
+            seeds = np.argsort(often, kind="stable")[:max(1, len(often) - self.needed[i] + 1)]
+            keys.append(np.unique(key[np.isin(at, seeds)]))
+            items.append(np.full(len(keys[-1]), i))
+        key = np.concatenate(keys)
+        order = np.argsort(key, kind="stable")
+        self.seed_key, self.seed_of = key[order], np.concatenate(items)[order]
 
 
 def alignment(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -110,23 +116,21 @@ def find_items(index: BenchmarkIndex, text: bytes, min_share: float) -> Iterator
     if not count.sum():
         return
     seed = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    item, start = index.seed_of[seed], np.repeat(places, count) - index.seed_at[seed]
-    order = np.lexsort((start, item))
-    item, start = item[order], start[order]
-    # Seeds of one item that lie about as far apart as in the item itself point to one passage.
-    new = np.r_[True, (item[1:] != item[:-1]) | (start[1:] - start[:-1] > SEED_SPREAD + SEED_WORDS)]
-    first = np.flatnonzero(new)
+    item, place = index.seed_of[seed], np.repeat(places, count)
+    order = np.lexsort((place, item))
+    item, place = item[order], place[order]
+    longest = index.longest[item]
+    first = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (place[1:] - place[:-1] > longest[1:])])
     best: dict[int, tuple[float, int]] = {}
     for i, j in zip(first, np.r_[first[1:], len(item)] - 1, strict=True):
-        own = index.items[item[i]]
-        slack = len(own) // 2
-        at = max(0, start[i] - slack)
-        part = words[at:start[j] + len(own) + slack]
-        full = MATCH * len(own)
-        if MATCH * np.isin(own, part).sum() >= min_share * full:  # else no alignment can score enough
-            score, end = alignment(own, part)
-            if score >= min_share * full:
-                best[item[i]] = max(best.get(item[i], (0.0, 0)), (score / full, int(at + end)))
+        at, stop = max(0, place[i] - longest[i]), place[j] + longest[i]
+        begins, pairs = index.pairs_of[item[i]]
+        here = keys[np.searchsorted(places, at):np.searchsorted(places, stop)]
+        if len(np.unique(begins[np.isin(pairs, here)])) >= index.needed[item[i]]:  # else no alignment can score enough
+            own = index.items[item[i]]
+            score, end = alignment(own, words[at:stop])
+            if score >= min_share * MATCH * len(own):
+                best[item[i]] = max(best.get(item[i], (0.0, 0)), (score / (MATCH * len(own)), int(at + end)))
     for i, (share, end) in best.items():
         yield index.ids[i], share, end
 
@@ -142,7 +146,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_share
     """
     texts = documents.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     found = documents.sparkSession.createDataFrame([], FOUND_SCHEMA)
-    for index in _indexes(texts, benchmark, min_words):
+    for index in _indexes(texts, benchmark, min_share, min_words):
         found = found.union(_search(texts, index, min_share))
     return found
 
@@ -155,7 +159,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_share: flo
     null or repeated ``doc_id`` are treated like any other. A benchmark of several blocks has the documents
     checkpointed between them, so that a task never holds more than one block."""
     texts = documents.where("text is not null").select(F.col("text").cast("binary").alias("text"))
-    for block, index in enumerate(_indexes(texts, benchmark, min_words)):
+    for block, index in enumerate(_indexes(texts, benchmark, min_share, min_words)):
         if block:
             checkpoint_root(documents.sparkSession)
             documents = documents.checkpoint()
@@ -163,18 +167,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_share: flo
     return documents
 
 
-def _indexes(texts: DataFrame, benchmark: DataFrame, min_words: int) -> Iterator[BenchmarkIndex]:
+def _indexes(texts: DataFrame, benchmark: DataFrame, min_share: float, min_words: int) -> Iterator[BenchmarkIndex]:
     """The benchmark in blocks of ``ITEMS_TOGETHER`` items, with seeds chosen by their frequency in ``texts``."""
     rows = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
     items = ((row["item_id"], bytes(row["text"])) for row in rows.toLocalIterator())
     while block := list(islice(items, ITEMS_TOGETHER)):
         index = BenchmarkIndex(block, min_words)
-        index.choose_seeds(_triple_frequency(texts, index))
+        index.choose_seeds(_pair_frequency(texts, index), min_share)
         yield index
 
 
-def _triple_frequency(texts: DataFrame, index: BenchmarkIndex) -> np.ndarray:
-    """The number of texts that hold each word triple of the index."""
+def _pair_frequency(texts: DataFrame, index: BenchmarkIndex) -> np.ndarray:
+    """The number of texts that hold each close pair of the index."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(index.keys), np.int64)
         for batch in batches:

@@ -107,6 +107,39 @@ def test_edited_benchmark_items_are_found(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [2, 3]
 
 
+@pytest.mark.parametrize("every", [3, 4, 5, 6])
+def test_benchmark_copies_with_regular_edits_are_found(spark, every):
+    """Copies made up for the test: every few words one is replaced, or one is added."""
+    item = prose(7, 36).split()
+    replaced = ["new" if i % every == every - 1 else w for i, w in enumerate(item)]
+    added = [x for i, w in enumerate(item) for x in ([w, "new"] if i % every == every - 1 else [w])]
+    docs = spark.createDataFrame([(i, f"{prose(1, 50)} {' '.join(copy)} {prose(2, 50)}") for i, copy in enumerate((replaced, added))]
+                                 + [(2, prose(3, 150))], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.contaminated_documents(docs, items).collect()} == {0, 1}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()] == [2]
+
+
+def test_benchmark_search_equals_aligning_everything():
+    """Random edits made up for the test."""
+    rng = np.random.default_rng(3)
+    items = [(i, prose(i, 8 + 2 * i).encode()) for i in range(15)]
+    index = decontamination.BenchmarkIndex(items)
+    texts = []
+    for i in range(300):
+        copy = [w for w in items[i % 15][1].decode().split() for w in
+                ([w], ["new"], [w, "more"], [])[rng.choice(4, p=[0.6, 0.2, 0.1, 0.1])]]
+        texts.append(f"{prose(100 + i, 30)} {' '.join(copy)} {prose(500 + i, 30)}".encode())
+    frequency = np.zeros(len(index.keys), np.int64)
+    for text in texts:
+        frequency[np.unique(index.look_up(text)[2])] += 1
+    index.choose_seeds(frequency, 0.5)
+    for text in texts:
+        words = index.look_up(text)[0]
+        every = {i: decontamination.alignment(own, words)[0] / (2 * len(own)) for i, own in enumerate(index.items)}
+        assert {i: share for i, share, _ in decontamination.find_items(index, text, 0.5)} == {i: s for i, s in every.items() if s >= 0.5}
+
+
 def test_benchmark_in_several_blocks_and_documents_without_id(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_TOGETHER", 1)
     first, second = prose(7, 20), prose(8, 20)
