@@ -199,6 +199,15 @@ def test_language_model_counts(documents):
     assert (rows.score < 0).all() and json.dumps(rows.score.tolist())
 
 
+def test_language_model_learns_from_the_end_of_long_texts(spark):
+    """Texts made up for the test: the words of one kind stand only after the first 20,000 characters."""
+    late = "zebra quartz violin"
+    docs = spark.createDataFrame([(i, f"{prose(i, 3_000)} {f'{late} ' * 300}") for i in range(4)]
+                                 + [(10, f"{late} " * 20), (11, "violin zebra quartz " * 20)], "doc_id long, text string")
+    rows = lm_scoring.score_documents(docs, docs.doc_id < 10, read_tokenizer()).toPandas().set_index("doc_id")
+    assert rows.score[10] / rows.n_tokens[10] > -0.7
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.where("doc_id < 0")
     assert simhash.near_duplicates(none).count() == 0
