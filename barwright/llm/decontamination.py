@@ -6,10 +6,13 @@ a good alignment must hold many close pairs: two words of the item with at most
 in the item and in the document. An item of ``n`` words has at least ``share * n - 1`` of them, each
 beginning at another word. All but one fewer than that many words of an item, its rarest, are seeds; one of
 them begins a close pair in every copy that the alignment accepts, wherever the edits are.
+
+A few words are no proof of an edited copy, so items of few words are only searched as they are.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from itertools import islice
@@ -31,12 +34,15 @@ FOUND_SCHEMA = "doc_id long, item_id long, share double, end_word long"
 MATCH, MISMATCH, GAP = 2, -1, -1
 _PLAIN = bytes.maketrans(string.punctuation.encode() + string.ascii_uppercase.encode(),
                          b" " * len(string.punctuation) + string.ascii_lowercase.encode())
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff])")
 
 
 def plain_words(text: bytes) -> list[bytes]:
-    """Words of a UTF-8 text in lower case, without ASCII punctuation."""
+    """Words of a UTF-8 text in lower case, without ASCII punctuation; characters where a script has no spaces."""
     if not text.isascii():
-        text = text.decode("utf-8", "replace").lower().encode()
+        text = _UNSPACED.sub(r" \1 ", text.decode("utf-8", "replace").lower()).encode()
     return text.translate(_PLAIN).split()
 
 
@@ -45,15 +51,51 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], min_words: int = MIN_ITEM_WORDS):
         self.ids, self.items, self.words = [], [], {}
+        short = []
         for item_id, text in items:
-            words = plain_words(text)
+            words = np.array([self.words.setdefault(w, len(self.words) + 1) for w in plain_words(text)], np.int64)
             if len(words) >= min_words:
                 self.ids.append(item_id)
-                self.items.append(np.array([self.words.setdefault(w, len(self.words) + 1) for w in words], np.int64))
+                self.items.append(words)
+            elif len(words):
+                short.append((item_id, words))
+        self.short = self._beginnings(short)
         pairs = [self.pairs(item) for item in self.items]
         self.keys = np.unique(np.concatenate([p[1] for p in pairs])) if pairs else np.empty(0, np.int64)
         self.pairs_of = [(at, np.searchsorted(self.keys, key)) for at, key in pairs]
 
+    def _beginnings(self, items: list[tuple[int, np.ndarray]]) -> list[tuple[np.ndarray, dict[int, list[int]]]]:
+        """For each length the beginnings of the items, as numbers in order, and the items that end there."""
+        levels, at = [], np.zeros(len(items), np.int64)
+        while items:
+            key = at * (len(self.words) + 1) + [words[len(levels)] for _, words in items]
+            keys, at = np.unique(key, return_inverse=True)
+            ends: dict[int, list[int]] = {}
+            for (item_id, words), k in zip(items, at.tolist(), strict=True):
+                if len(words) == len(levels) + 1:
+                    ends.setdefault(k, []).append(item_id)
+            levels.append((keys, ends))
+            longer = [len(words) > len(levels) for _, words in items]
+            items, at = [item for item, more in zip(items, longer, strict=True) if more], at[longer]
+        return levels
+
+    def short_items(self, words: np.ndarray) -> dict[int, int]:
+        """Items of few words that are in a document as they are, and the place after their last word."""
+        found: dict[int, int] = {}
+        place, at = np.arange(len(words)), np.zeros(len(words), np.int64)
+        for keys, ends in self.short:
+            inside = (place < len(words)) & (words[np.minimum(place, len(words) - 1)] > 0)
+            place, at = place[inside], at[inside]
+            key = at * (len(self.words) + 1) + words[place]
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            same = keys[at] == key
+            place, at = place[same] + 1, at[same]
+            if not len(place):
+                break
+            last = dict(zip(at.tolist(), place.tolist(), strict=True))
+            found |= {item: last[k] for k in last.keys() & ends.keys() for item in ends[k]}
+        return found
+
     def pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of words that begin a close pair, in order, and a number for each pair; words in no item (0) have none."""
         places, keys = [], []
@@ -111,6 +153,8 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 def find_items(index: BenchmarkIndex, text: bytes, min_share: float) -> Iterator[tuple[int, float, int]]:
     """Items of which at least ``min_share`` is in the text: id, share, and the word after which it ends."""
     words, places, keys = index.look_up(text)
+    for item_id, end in index.short_items(words).items() if len(words) else ():
+        yield item_id, 1.0, end
     low, high = np.searchsorted(index.seed_key, keys), np.searchsorted(index.seed_key, keys, side="right")
     count = high - low
     if not count.sum():
@@ -140,8 +184,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_share
     """``doc_id``, ``item_id``, ``share`` and ``end_word`` for every document that holds a benchmark item.
 
     ``share`` is the alignment score over that of a full, unchanged copy. Case, ASCII punctuation and white space
-    do not count. Null texts match nothing; neither do items of fewer than ``min_words`` words, which
-    documents hold by chance. The benchmark is taken in blocks of a fixed number of items, each sent
+    do not count. Null and empty texts match nothing. Items of fewer than ``min_words`` words are found only as exact,
+    whole copies. The benchmark is taken in blocks of a fixed number of items, each sent
     to all executors, so that its size has no limit.
     """
     texts = documents.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
