@@ -155,6 +155,19 @@ def accuracy_and_auc(scored: DataFrame, score: str = "probability", label: str =
     return out.select(F.try_divide(F.col("_correct").cast("double"), n).alias("accuracy"), "auc")
 
 
+def accuracy_and_auc_by(scored: DataFrame, group: str, score: str = "probability", label: str = "target",
+                        predicted: str = "prediction") -> DataFrame:
+    """``accuracy`` and exact ``auc`` (null with one class only) per value of ``group``, whose rows are few enough to sort in one task."""
+    by_score = Window.partitionBy(group).orderBy(score)
+    # Equal scores share the mean of their places.
+    place = F.rank().over(by_score) + (F.count(F.lit(1)).over(Window.partitionBy(group, score)) - 1) / 2
+    ups = F.count_if(F.col(label) == 1)
+    pairs = ups * F.count_if(F.col(label) == 0)
+    return scored.withColumn("_place", place).groupBy(group).agg(
+        F.avg((F.col(label) == F.col(predicted)).cast("double")).alias("accuracy"),
+        F.try_divide(F.sum(F.when(F.col(label) == 1, F.col("_place"))) - ups * (ups + 1) / 2, pairs).alias("auc"))
+
+
 def roc_auc_exact(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked correctly, ties counting 1/2.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barwright.functions import utc_date, utc_today
 from barwright.operators import bars as B
 from barwright.operators import features as FT
+from barwright.operators import grouped_forests as GF
 from barwright.operators import metrics as M
 from barwright.operators import models as MD
 from barwright.operators import stats as S
@@ -328,37 +329,29 @@ def winner_logistic_scores(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 def per_ticker_forests(spark: SparkSession, features: DataFrame, out_dir: str,
-                       settings: MD.ForestSettings = MD.NEXT_DAY_FOREST, min_rows: int = MIN_TRAINING_ROWS,
-                       max_concurrent: int | None = None) -> DataFrame:
+                       settings: MD.ForestSettings = MD.NEXT_DAY_FOREST, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """One next-day forest per ticker with at least ``min_rows`` labelled rows.
 
-    Splits are stratified within each ticker in one distributed pass; the
-    fits are independent MLlib jobs submitted from driver threads, so their
-    tasks share the cluster. Each model is saved under
-    ``out_dir/models/<ticker>``. Returns one row per trained ticker.
+    Splits are stratified within each ticker. All forests are grown in one job and saved as tables of nodes under
+    ``out_dir/models/ticker=<ticker>``; ``score_ticker_forests`` applies them. Returns one row per trained ticker.
     """
     checkpoint_root(spark)
     labelled = features.where(F.col("target").isNotNull()).select(
         "ticker", "timestamp", *FT.NEXT_DAY_FEATURES, "target")
     counts = labelled.groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
     eligible = labelled.join(counts.select("ticker"), "ticker", "left_semi")
-    # Written partitioned by ticker, so each fit reads only its own ticker's folder.
-    (assign_split(eligible, 0.3, 42, label="target", group=["ticker"])
-     .repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/split"))
-    split = spark.read.parquet(f"{out_dir}/split")
-    tickers = [r.ticker for r in counts.select("ticker").orderBy("ticker").collect()]
-
-    def fit_one(ticker: str):
-        rows = split.where(F.col("ticker") == ticker)
-        train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
-        n_train = train.count()
-        model = MD.fit_forest(train, FT.NEXT_DAY_FEATURES, settings)
-        model.write().overwrite().save(f"{out_dir}/models/{ticker}")
-        m = MD.holdout_metrics(MD.score(model, test)).first()
-        return (ticker, m.accuracy, m.auc, n_train, test.count())
-
-    results = MD.run_concurrently(fit_one, tickers, max_concurrent)
-    return spark.createDataFrame(results, "ticker string, accuracy double, auc double, n_train long, n_test long")
+    split = assign_split(eligible, 0.3, 42, label="target", group=["ticker"]).checkpoint()
+    forests = GF.fit_forests(split.where("side = 'train'"), "ticker", FT.NEXT_DAY_FEATURES, settings)
+    forests.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/models")
+    scored = score_ticker_forests(split.where("side = 'test'"), f"{out_dir}/models")
+    sizes = split.groupBy("ticker").agg(F.count_if(F.col("side") == "train").alias("n_train"), F.count_if(F.col("side") == "test").alias("n_test"))
+    return M.accuracy_and_auc_by(scored, "ticker").join(sizes, "ticker").select("ticker", "accuracy", "auc", "n_train", "n_test")
+
+
+def score_ticker_forests(features: DataFrame, models: str) -> DataFrame:
+    """Rows of next-day features, scored by their own ticker's saved forest; tickers without one are left out."""
+    forests = features.sparkSession.read.schema(f"{GF.NODES}, ticker string").parquet(models)
+    return GF.score_forests(features, forests, "ticker", FT.NEXT_DAY_FEATURES)
 
 
 def per_ticker_forest_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators import features as FT
+from barwright.operators import grouped_forests as GF
+from barwright.operators import metrics as M
 from barwright.operators import models as MD
 from barwright.plans import models as PM
 
@@ -113,7 +115,35 @@ def test_per_ticker_models_never_share_rows(spark, scratch):
     for t, r in got.items():
         n = FT.next_day_features(bars).where(f"ticker = '{t}' AND target IS NOT NULL").count()
         assert r.n_test == math.ceil(round(0.3 * n, 9)) and r.n_train + r.n_test == n
-        assert os.path.isdir(f"{out}/models/{t}")
+        assert os.path.isdir(f"{out}/models/ticker={t}")
+
+
+def test_ticker_forests_agree_with_single_fits(spark, scratch):
+    """The label follows two features, with every tenth one flipped; both learners have to find that."""
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((800, 4)).round(2)
+    y = ((x[:, 0] + x[:, 2] > 0.3) ^ (rng.random(800) < 0.1)).astype(int)
+    names = ["a", "b", "c", "d"]
+    rows = spark.createDataFrame([("AB"[i % 2], dt.datetime(2020, 1, 1) + dt.timedelta(days=i), *map(float, v), int(t))
+                                  for i, (v, t) in enumerate(zip(x, y))], f"ticker string, timestamp timestamp, {', '.join(f'{n} double' for n in names)}, target int")
+    settings = MD.ForestSettings(num_trees=60, max_depth=6)
+    train, test = rows.where("day(timestamp) % 3 > 0"), rows.where("day(timestamp) % 3 = 0")
+    together = GF.score_forests(test, GF.fit_forests(train.repartition(5), "ticker", names, settings), "ticker", names).toPandas()
+    for ticker, own in together.groupby("ticker"):
+        single = MD.score(MD.fit_forest(train.where(F.col("ticker") == ticker), names, settings), test.where(F.col("ticker") == ticker)).toPandas()
+        both = own.merge(single, on="timestamp")
+        assert len(both) == len(own) == len(single)
+        assert (both.probability_x - both.probability_y).abs().mean() < 0.06
+        assert abs((both.prediction_x == both.target_x).mean() - (both.prediction_y == both.target_x).mean()) < 0.05
+
+
+def test_metrics_by_group_equal_those_of_each_group(spark):
+    rows = [("AB"[i % 2], round((i * 37 % 100) / 100, 1), i * 7 % 3 % 2) for i in range(90)] + [("C", 0.2, 0), ("C", 0.7, 0)]
+    scored = spark.createDataFrame(rows, "ticker string, probability double, target int").withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    for row in M.accuracy_and_auc_by(scored, "ticker").collect():
+        own = M.accuracy_and_auc(scored.where(F.col("ticker") == row.ticker)).first()
+        assert row.accuracy == pytest.approx(own.accuracy)
+        assert row.auc == (None if own.auc is None else pytest.approx(own.auc))
 
 
 def test_walk_forward_months(spark):
