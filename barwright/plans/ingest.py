@@ -8,6 +8,7 @@ table leaves it unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from barwright.operators import untyped
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
 from barwright.operators.bars import normalized_ticker
-from barwright.operators.coverage import gap_fills, ingest_plan
+from barwright.operators.coverage import gap_fills, ingest_plan, lacking_days
 from barwright.operators.joins import join_small
 from barwright.plans.reports import TRADE_DAILY_BARS_SQL, VENDOR_BARS_SQL, VENDOR_LATEST_BARS_SQL
 from barwright.plans.sqlparts import as_utc, day_to_midnight, utc_day
@@ -386,6 +387,54 @@ def daily_ingest_table(spark: SparkSession, tables_dir: str, as_of="2025-01-01")
     return U.read_bar_table(spark, path)
 
 
+# --- Trades that arrive late ----------------------------------------------------
+
+
+def refresh_late_bars(spark: SparkSession, table_path: str, trades: DataFrame, since: dt.datetime | None = None,
+                      seed: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """Bring the trades that arrived since the last run into the bar table, however old their days are.
+
+    ``since`` is the arrival time up to which trades are in the table already. Without it, a run goes on from where the last
+    one ended, which the table's folder records once its bars are stored; so a run that stopped is simply repeated. Only
+    days with new trades are rolled up, each from all of its trades. Returns their bars with the number of new trades, and the audit counts.
+    """
+    checkpoint_root(spark)
+    U.create_bar_table(spark, table_path, seed)
+    marks = f"{table_path}/_arrivals"
+    last = sinks.current_output(spark, marks)
+    if since is None:
+        since = spark.read.parquet(f"{last}/mark").first()[0] if last else dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+    # Read before the trades themselves: what arrives in between is left for the next run.
+    end = trades.where(F.col("received_at") >= F.lit(since)).agg(F.coalesce(F.max("received_at"), F.lit(since)).alias("received_at")).checkpoint()
+    bars = TR.bars_with_new_trades(trades, since).checkpoint()
+    report = U.upsert_bars(spark, table_path, U.last_values_per_key(bars.select(*BAR_COLUMNS), []))
+    mark = sinks.next_output(spark, marks)
+    end.write.parquet(f"{mark}/mark")
+    sinks.publish(spark, mark)
+    return bars, report
+
+
+def refreshed_bar_table(spark: SparkSession, tables_dir: str, since: str = "2024-12-01T00:00:00+00:00") -> DataFrame:
+    """The daily bars that changed because of trades received at or after ``since``, as merged into the stored bars."""
+    run_dir = job_dir(spark, "refresh_late_bars")
+    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size", "received_at"])
+    bars, report = refresh_late_bars(spark, f"{run_dir}/bars", trades, dt.datetime.fromisoformat(since), read_bar_store(spark, tables_dir))
+    sinks.write_report(spark, report, f"{run_dir}/load_report")
+    return bars
+
+
+REFRESH_LATE_BARS_SQL = f"""
+WITH first AS (
+  SELECT ticker, {utc_day('ts')} AS dnum, price, received_at,
+         row_number() OVER (PARTITION BY trade_id ORDER BY received_at) AS delivery FROM trades),
+new AS (
+  SELECT ticker, dnum, count(*) AS new_trades FROM first
+  WHERE delivery = 1 AND price IS NOT NULL AND epoch_us(received_at) >= epoch_us(TIMESTAMP '2024-12-01')
+  GROUP BY ticker, dnum)
+SELECT b.*, n.new_trades FROM ({TRADE_DAILY_BARS_SQL}) b JOIN new n ON b.ticker = n.ticker AND {utc_day('b.timestamp')} = n.dnum
+"""
+
+
 # --- Filling gaps from every source -------------------------------------------
 
 
@@ -400,9 +449,10 @@ def fill_bar_gaps(spark: SparkSession, table_path: str, watchlist: DataFrame, re
     U.recover_interrupted(spark, table_path)
     rows = L.accepted_rows(parsed_landing_lines(lines)).withColumn("ticker", normalized_ticker())
     landed = U.last_values_per_key(rows, ["landed_at", "file_id"])
-    trade_bars = TR.trade_daily_bars(trades).withColumn("day", utc_date("timestamp"))
-    fills = gap_fills(U.read_bar_table(spark, table_path), watchlist, V.latest_vendor_bars(responses), landed,
-                      trade_bars).checkpoint()
+    stored, vendor = U.read_bar_table(spark, table_path), V.latest_vendor_bars(responses).checkpoint()
+    lacking = lacking_days(stored, watchlist, vendor).checkpoint()
+    trade_bars = TR.trade_daily_bars(TR.trades_of_days(trades, lacking)).withColumn("day", utc_date("timestamp"))
+    fills = gap_fills(stored, watchlist, vendor, landed, trade_bars).checkpoint()
     report = {"vendor": 0, "landing": 0, "trades": 0} | {r[0]: r[1] for r in fills.groupBy("source").count().collect()}
     report |= U.upsert_bars(spark, table_path, fills.drop("source"))
     return fills.select("ticker", utc_midnight("day").alias("timestamp"), "open", "close", "volume", "source"), report

@@ -337,9 +337,9 @@ def per_ticker_forests(spark: SparkSession, features: DataFrame, out_dir: str,
     """
     checkpoint_root(spark)
     labelled = features.where(F.col("target").isNotNull()).select(
-        "ticker", "timestamp", *FT.NEXT_DAY_FEATURES, "target")
-    counts = labelled.groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    eligible = labelled.join(counts.select("ticker"), "ticker", "left_semi")
+        "ticker", "timestamp", *FT.NEXT_DAY_FEATURES, "target",
+        F.count(F.lit(1)).over(Window.partitionBy("ticker")).alias("_rows")).checkpoint()
+    eligible = labelled.where(F.col("_rows") >= min_rows).drop("_rows")
     split = assign_split(eligible, 0.3, 42, label="target", group=["ticker"]).checkpoint()
     forests = GF.fit_forests(split.where("side = 'train'"), "ticker", FT.NEXT_DAY_FEATURES, settings)
     forests.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/models")

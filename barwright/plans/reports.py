@@ -13,7 +13,7 @@ from barwright.operators import trades as TR
 from barwright.operators import vendor as V
 from barwright.plans.bars import BAR_INDICATORS_SQL, CANONICAL_BARS_SQL, NEXT_DAY_FEATURES_SQL, load_canonical
 from barwright.plans.sqlparts import as_utc, day_to_date, day_to_midnight, utc_date, utc_day
-from barwright.session import job_dir
+from barwright.session import checkpoint_root, job_dir
 from barwright.sources.sinks import write_parquet
 from barwright.sources.tables import read_bar_store, read_responses, read_table
 
@@ -102,7 +102,10 @@ def vendor_latest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_vendor_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price and volume differences between trade-built bars and the vendor's latest bars."""
-    return V.reconcile_with_trades(trade_daily_bar_table(spark, tables_dir), vendor_latest_table(spark, tables_dir))
+    checkpoint_root(spark)
+    vendor = vendor_latest_table(spark, tables_dir).checkpoint()
+    trades = read_table(spark, tables_dir, "trades", ["trade_id", "ticker", "ts", "price", "size", "received_at"])
+    return V.reconcile_with_trades(TR.trade_daily_bars(TR.trades_of_days(trades, vendor.withColumnRenamed("date", "day"))), vendor)
 
 
 # --- statistics -----------------------------------------------------------------

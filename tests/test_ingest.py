@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.operators import landing as L
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
-from barwright.plans.ingest import fill_bar_gaps, load_untyped_files, planned_trades, vendor_batch
+from barwright.plans.ingest import fill_bar_gaps, ingest_trade_bars, load_untyped_files, planned_trades, refresh_late_bars, vendor_batch
 from barwright.schemas import AGG_RESPONSE_SCHEMA, LANDING_LINE_SCHEMA
 from barwright.sources import sinks
 
@@ -190,6 +190,32 @@ def test_outputs_are_numbered_and_the_newest_published_one_is_current(spark, scr
     assert spark.read.parquet(f"{published[1]}/rows").count() == 5
 
 
+def test_late_trades_bring_only_their_days_up_to_date(spark, scratch):
+    """Trades made up for the test: of three arrivals, the last ones concern days months apart, and one is a repeated delivery."""
+    def trade(i, ticker, month, day, hour, price, received):
+        return (i, ticker, dt.datetime(2024, month, day, hour), price, 10, received)
+
+    arrivals = [
+        [trade(i, "AB"[i % 2], 1 + i % 3, 1 + i, 15, float(i), d(20)) for i in range(12)],
+        [trade(20, "A", 1, 1, 9, 7.0, d(21)), trade(3, "B", 1, 4, 15, 99.0, d(21)), trade(21, "C", 3, 9, 9, None, d(21))],
+        [trade(22, "C", 3, 9, 10, 5.0, d(22)), trade(23, "A", 1, 1, 8, 6.0, d(22))],
+    ]
+    schema = "trade_id long, ticker string, ts timestamp, price double, size long, received_at timestamp"
+    path = os.path.join(scratch, f"late-{uuid.uuid4().hex}")
+    seen, changed = [], []
+    for arrived in arrivals:
+        seen += arrived
+        bars, _ = refresh_late_bars(spark, path, spark.createDataFrame(seen, schema))
+        changed.append({(r.ticker, r.timestamp): (r.open, r.close, r.trades, r.new_trades) for r in bars.collect()})
+    assert len(changed[0]) == 12
+    # Trades that arrived at the very moment of the last run's end are looked at again.
+    assert changed[1] == changed[0] | {("A", d(1)): (7.0, 0.0, 2, 2)}
+    assert changed[2] == {("A", d(1)): (6.0, 0.0, 3, 2), ("C", dt.datetime(2024, 3, 9)): (5.0, 5.0, 1, 1)}
+    whole = os.path.join(scratch, f"whole-{uuid.uuid4().hex}")
+    ingest_trade_bars(spark, whole, spark.createDataFrame(seen, schema))
+    assert rows(U.read_bar_table(spark, path)) == rows(U.read_bar_table(spark, whole))
+
+
 def test_gaps_are_filled_from_the_first_source_and_only_once(spark, scratch):
     stored = spark.createDataFrame([("A", d(1), 1.0, 1.0, 1.0)], BARS)
     watchlist = spark.createDataFrame([(" a ", True), ("B", False), ("C", None)], "ticker string, active boolean")

@@ -49,3 +49,15 @@ def test_merge_does_not_shuffle_stored_rows_for_a_small_batch(spark, sf001):
     plan = plan_of(U.merge_bars(target, batch))
     assert "BroadcastHashJoin" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_trades_of_single_days_are_read_from_their_stretches_of_time(spark, sf001):
+    days = [dt.date(2023, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    wanted = spark.createDataFrame([("QVXM", day) for day in days], "ticker string, day date")
+    trades = read_table(spark, sf001, "trades")
+    scan = next(line for line in plan_of(TR.trades_of_days(trades, wanted)).splitlines() if "FileScan" in line)
+    assert "Or(And(GreaterThanOrEqual(ts" in scan.split("PushedFilters", 1)[1]
+    every_other = [dt.date(2023, 1, 1) + dt.timedelta(days=2 * i + (i > 300)) for i in range(400)]
+    stretches = TR._stretches(every_other)
+    assert len(stretches) == 100 and all(any(a <= d <= b for a, b in stretches) for d in every_other)
+    assert any(a == every_other[301] for a, _ in stretches)

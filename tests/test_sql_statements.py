@@ -24,6 +24,7 @@ CASES = [
     (ingest.append_history_table, ingest.APPEND_HISTORY_CSV_SQL),
     (ingest.export_dated_bar_files, ingest.EXPORT_DATED_BARS_SQL),
     (ingest.ingest_trade_bar_table, ingest.INGEST_TRADE_BARS_SQL),
+    (ingest.refreshed_bar_table, ingest.REFRESH_LATE_BARS_SQL),
     (ingest.filled_gap_table, ingest.FILL_BAR_GAPS_SQL),
     (ingest.landing_file_report, ingest.LANDING_FILE_CHECK_SQL),
     (reports.ingest_plan_table, reports.INGEST_PLAN_SQL),
