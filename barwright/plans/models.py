@@ -33,7 +33,7 @@ from barwright.plans.ingest import ingest_vendor_bar_table
 from barwright.schemas import PREDICTION_COLUMNS
 from barwright.session import checkpoint_root, job_dir, table_home
 from barwright.sources import storage
-from barwright.sources.sinks import next_output, publish, write_parquet, write_sorted_csv
+from barwright.sources.sinks import current_output, next_output, publish, write_parquet, write_sorted_csv
 from barwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -235,16 +235,21 @@ def research_same_day_forest(spark: SparkSession, bars: DataFrame, out_dir: str,
 
 
 def research_forest_predictions(spark: SparkSession, tables_dir: str, as_of=None, n: int = 1000) -> DataFrame:
-    """Run the research job over the stored bars; returns its predictions."""
-    out = model_home(spark, "research_forest", tables_dir)
-    return research_same_day_forest(spark, load_canonical(spark, tables_dir), out, as_of, n)
+    """Run the research job over the stored bars; returns its predictions.
+
+    Model, predictions and reports go to a new folder, current once all are complete."""
+    out = next_output(spark, model_home(spark, "research_forest", tables_dir))
+    table = research_same_day_forest(spark, load_canonical(spark, tables_dir), out, as_of, n)
+    publish(spark, out)
+    return table
 
 
 def research_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importances of the research forest's eleven features, highest first."""
-    out = model_home(spark, "research_forest", tables_dir)
-    if not storage.exists(spark, f"{out}/importances/_SUCCESS"):
+    home = model_home(spark, "research_forest", tables_dir)
+    if not current_output(spark, home):
         research_forest_predictions(spark, tables_dir)
+    out = current_output(spark, home)
     return spark.read.parquet(f"{out}/importances").orderBy(F.col("importance").desc(), "feature")
 
 
