@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwright.functions import utc_date, utc_midnight
+from barwright.functions import nan_to_null, utc_date, utc_midnight
 from barwright.operators import landing as L
 from barwright.operators import trades as TR
 from barwright.operators import untyped
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
-from barwright.operators.bars import normalized_ticker
+from barwright.operators.bars import canonical_bars, normalized_ticker
 from barwright.operators.coverage import gap_fills, ingest_plan, lacking_days
 from barwright.operators.joins import join_small
+from barwright.plans.bars import CANONICAL_BARS_SQL
 from barwright.plans.reports import TRADE_DAILY_BARS_SQL, VENDOR_BARS_SQL, VENDOR_LATEST_BARS_SQL
 from barwright.plans.sqlparts import as_utc, day_to_midnight, utc_day
 from barwright.schemas import BAR_COLUMNS
@@ -94,8 +95,9 @@ def append_history(spark: SparkSession, table_path: str, lines: DataFrame,
     rows = L.accepted_rows(parsed_landing_lines(lines)).select(*BAR_COLUMNS)
     appended = rows.withColumn(U.MONTH, F.date_format(utc_date("timestamp"), "yyyy-MM"))
     loaded = sinks.write_counted(appended, table_path, mode="append", partition_by=[U.MONTH])
-    total = U.read_bar_table(spark, table_path).count()
-    return {"rows_loaded": loaded, "total_rows": total}
+    table = U.read_bar_table(spark, table_path)
+    U.record_coverage(spark, table_path, table.withColumn(U.MONTH, F.date_format(utc_date("timestamp"), "yyyy-MM")))
+    return {"rows_loaded": loaded, "total_rows": table.count()}
 
 
 # --- Jobs over a table folder ---------------------------------------------------
@@ -370,7 +372,7 @@ def daily_ingest(spark: SparkSession, table_path: str, watchlist: DataFrame, tra
     """
     checkpoint_root(spark)
     U.create_bar_table(spark, table_path, seed)
-    plan = ingest_plan(watchlist, U.read_bar_table(spark, table_path), as_of).checkpoint()
+    plan = ingest_plan(watchlist, U.stored_days(spark, table_path), as_of).checkpoint()
     report = U.upsert_bars(spark, table_path, trade_batch(planned_trades(trades, plan)))
     report["planned_tickers"] = plan.where(F.col("range_start").isNotNull()).count()
     return report
@@ -449,7 +451,7 @@ def fill_bar_gaps(spark: SparkSession, table_path: str, watchlist: DataFrame, re
     U.recover_interrupted(spark, table_path)
     rows = L.accepted_rows(parsed_landing_lines(lines)).withColumn("ticker", normalized_ticker())
     landed = U.last_values_per_key(rows, ["landed_at", "file_id"])
-    stored, vendor = U.read_bar_table(spark, table_path), V.latest_vendor_bars(responses).checkpoint()
+    stored, vendor = U.stored_days(spark, table_path), V.latest_vendor_bars(responses).checkpoint()
     lacking = lacking_days(stored, watchlist, vendor).checkpoint()
     trade_bars = TR.trade_daily_bars(TR.trades_of_days(trades, lacking)).withColumn("day", utc_date("timestamp"))
     fills = gap_fills(stored, watchlist, vendor, landed, trade_bars).checkpoint()
@@ -494,32 +496,120 @@ SELECT ticker, {day_to_midnight('dnum')} AS timestamp, open, close, volume, sour
 """
 
 
+# --- Rebuilding the table from everything that landed ---------------------------
+
+
+def landed_bars(responses: DataFrame, classified: DataFrame) -> DataFrame:
+    """One bar per ticker and ``day`` from all usable responses and accepted files, with the batch that it comes from.
+
+    The latest batch that holds a day gives its bar, nulls included; at the same time a response comes before a file, then the
+    greatest identifier. Tickers are trimmed and upper-cased."""
+    vendor = V.vendor_bars(responses).select(
+        normalized_ticker().alias("ticker"), "timestamp", "open", "close", V.whole_volume().cast("double").alias("volume"),
+        F.col("fetched_at").alias("loaded_at"), F.lit("vendor").alias("source"), F.lit(None).cast("long").alias("file"), F.col("request_id").alias("batch"))
+    landing = L.accepted_rows(classified).select(
+        normalized_ticker().alias("ticker"), "timestamp", "open", "close", "volume",
+        F.col("landed_at").alias("loaded_at"), F.lit("landing").alias("source"), F.col("file_id").alias("file"), F.col("file_id").cast("string").alias("batch"))
+    # "vendor" is the greater of the two sources, and files compare as numbers.
+    best = F.max(F.struct("loaded_at", "source", "file", "batch", "timestamp", "close", "open", "volume")).alias("b")
+    return (vendor.unionByName(landing).groupBy("ticker", utc_date("timestamp").alias("day")).agg(best)
+            .select("ticker", "day", "b.open", "b.close", "b.volume", "b.source", "b.batch", "b.loaded_at"))
+
+
+def rebuild_bar_table(spark: SparkSession, table_path: str, responses: DataFrame, classified: DataFrame, stored: DataFrame) -> tuple[DataFrame, dict]:
+    """Restore a bar table at ``table_path`` from everything that landed, and compare it with the canonical ``stored`` bars.
+
+    Returns each day of either table with its rebuilt values, their origin and a ``status``: same, different, absent (from the stored
+    table) or unbacked (nothing landed has it); and the audit counts."""
+    checkpoint_root(spark)
+    landed = landed_bars(responses, classified).checkpoint()
+    report = U.upsert_bars(spark, table_path, landed.select("ticker", "day", "open", "close", "volume"))
+    kept = stored.select("ticker", utc_date("timestamp").alias("day"), F.struct("open", "close").alias("kept"))
+    rebuilt = landed.withColumn("found", F.struct(nan_to_null("open").alias("open"), nan_to_null("close").alias("close")))
+    status = (F.when(F.col("found").isNull(), "unbacked").when(F.col("kept").isNull(), "absent")
+              .when(F.col("found.open").eqNullSafe(F.col("kept.open")) & F.col("found.close").eqNullSafe(F.col("kept.close")), "same").otherwise("different"))
+    return rebuilt.join(kept, ["ticker", "day"], "full").select(
+        "ticker", utc_midnight("day").alias("timestamp"), "open", "close", "volume", "source", "batch", "loaded_at", status.alias("status")), report
+
+
+def rebuilt_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the stored bars could be restored from what landed, day by day."""
+    run_dir = job_dir(spark, "rebuild_bar_table")
+    lines = read_table(spark, tables_dir, "landing_lines")
+    parsed = parsed_landing_lines(lines)
+    compared, report = rebuild_bar_table(spark, f"{run_dir}/bars", read_responses(spark, tables_dir), parsed, canonical_bars(read_bar_store(spark, tables_dir)))
+    sinks.write_report(spark, report, f"{run_dir}/load_report")
+    sinks.write_parquet(L.file_check(lines, parsed).where("not accepted"), f"{run_dir}/rejected_files")
+    return compared
+
+
+REBUILD_BAR_TABLE_SQL = f"""
+WITH landed AS (
+  SELECT upper(trim(ticker)) AS ticker, CAST(floor(ms / 86400000) AS BIGINT) AS dnum, ms * 1000 AS instant, open, close,
+         CAST(coalesce(trunc(volume), 0) AS DOUBLE) AS volume, fetched_at AS loaded_at, 'vendor' AS source, NULL AS file_id, request_id AS batch
+  FROM ({VENDOR_BARS_SQL}) v
+  UNION ALL
+  SELECT upper(trim(ticker)), CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT), epoch_us(timestamp), open, close, volume,
+         landed_at, 'landing', file_id, CAST(file_id AS VARCHAR)
+  FROM ({LANDING_ACCEPTED_ROWS_SQL}) a),
+rebuilt AS (
+  SELECT * FROM landed QUALIFY row_number() OVER (PARTITION BY ticker, dnum ORDER BY loaded_at DESC, source DESC, file_id DESC, batch DESC,
+    instant DESC, close DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) = 1),
+kept AS (SELECT ticker, {utc_day('timestamp')} AS dnum, open, close FROM ({CANONICAL_BARS_SQL}) c)
+SELECT coalesce(r.ticker, k.ticker) AS ticker, {day_to_midnight('coalesce(r.dnum, k.dnum)')} AS timestamp,
+  r.open, r.close, r.volume, r.source, r.batch, {as_utc('r.loaded_at')} AS loaded_at,
+  CASE WHEN r.ticker IS NULL THEN 'unbacked' WHEN k.ticker IS NULL THEN 'absent'
+       WHEN r.open IS NOT DISTINCT FROM k.open AND r.close IS NOT DISTINCT FROM k.close THEN 'same' ELSE 'different' END AS status
+FROM rebuilt r FULL JOIN kept k ON r.ticker = k.ticker AND r.dnum = k.dnum
+"""
+
+
 # --- Files of unknown column types --------------------------------------------
 
 
+def _table_folder(header: str) -> str:
+    return hashlib.sha1(header.encode()).hexdigest()[:16]
+
+
+def untyped_table(spark: SparkSession, home: str, header: str) -> DataFrame | None:
+    """The rows that complete loads below ``home`` have put into the table of one header, up to the last that replaced it; None if there are none."""
+    parts = []
+    for name in reversed(storage.children(spark, f"{home}/loads")):
+        load = f"{home}/loads/{name}"
+        if sinks.is_published(spark, load) and storage.exists(spark, f"{load}/{_table_folder(header)}"):
+            parts.append(f"{load}/{_table_folder(header)}")
+            if storage.exists(spark, f"{load}/_REPLACES"):
+                break
+    return spark.read.parquet(*parts) if parts else None
+
+
 def load_untyped_files(spark: SparkSession, home: str, lines: DataFrame, mode: str = "append") -> tuple[DataFrame, DataFrame]:
     """Load headed CSV files into one typed table per header below ``home``, appending or overwriting.
 
-    Returns the columns of each table and, per table, its folder, rows loaded and total rows. Appending to a
-    table whose columns have other types raises before anything is written.
+    All tables of a load are written to its own folder first and become current together, so a load that stops leaves no
+    rows behind and can be repeated. Returns the columns of each table and, per table, the rows loaded and total rows; ``untyped_table`` reads
+    a table, and rejected files are listed in the load's folder. Appending to a table whose columns have other types raises before anything is written.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, got {mode!r}")
     checkpoint_root(spark)
     split = untyped.split_files(lines).checkpoint()
-    sinks.write_parquet(untyped.rejected_files(split), f"{home}/rejected", mode="append")
     accepted = untyped.accepted_lines(split)
     columns = untyped.column_types(accepted).checkpoint()
-    tables = []
-    for row in columns.groupBy("header").agg(F.sort_array(F.collect_list(F.struct("position", "type"))).alias("types"),
-                                             F.max("rows").alias("rows")).collect():
-        path = f"{home}/tables/{hashlib.sha1(row.header.encode()).hexdigest()[:16]}"
-        tables.append((row.header, path, row.rows, untyped.typed_rows(accepted, row.header, [t.type for t in row.types])))
-    for header, path, _, rows in tables:
-        if mode == "append" and storage.exists(spark, f"{path}/_SUCCESS") and spark.read.parquet(path).dtypes != rows.dtypes:
-            raise ValueError(f"the stored columns of {header!r} have other types; load into a new folder or overwrite")
-    loaded = [(header, path, n, sinks.write_parquet(rows, path, mode).count()) for header, path, n, rows in tables]
-    return columns, spark.createDataFrame(loaded, "header string, path string, rows_loaded long, total_rows long")
+    tables = {}
+    for row in columns.groupBy("header").agg(F.sort_array(F.collect_list(F.struct("position", "type"))).alias("types")).collect():
+        tables[row.header] = untyped.typed_rows(accepted, row.header, [t.type for t in row.types])
+        stored = untyped_table(spark, home, row.header) if mode == "append" else None
+        if stored is not None and stored.dtypes != tables[row.header].dtypes:
+            raise ValueError(f"the stored columns of {row.header!r} have other types; load into a new folder or overwrite")
+    load = sinks.next_output(spark, f"{home}/loads")
+    sinks.write_parquet(untyped.rejected_files(split), f"{load}/rejected")
+    written = {header: sinks.write_parquet(rows, f"{load}/{_table_folder(header)}").count() for header, rows in tables.items()}
+    if mode == "overwrite":
+        storage.touch(spark, f"{load}/_REPLACES")
+    sinks.publish(spark, load)
+    report = [(header, n, untyped_table(spark, home, header).count()) for header, n in written.items()]
+    return columns, spark.createDataFrame(report, "header string, rows_loaded long, total_rows long")
 
 
 def untyped_file_columns(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:

@@ -11,6 +11,7 @@ from barwright.operators import features as FT
 from barwright.operators import stats as S
 from barwright.operators import trades as TR
 from barwright.operators import vendor as V
+from barwright.operators.peers import ticker_peers
 from barwright.plans.bars import BAR_INDICATORS_SQL, CANONICAL_BARS_SQL, NEXT_DAY_FEATURES_SQL, load_canonical
 from barwright.plans.sqlparts import as_utc, day_to_date, day_to_midnight, utc_date, utc_day
 from barwright.session import checkpoint_root, job_dir
@@ -140,6 +141,11 @@ def ticker_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ticker_summary(_indicators(spark, tables_dir))
 
 
+def ticker_peer_table(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each ticker, the others whose daily returns follow its own most closely."""
+    return ticker_peers(_indicators(spark, tables_dir), k)
+
+
 def return_quantile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5%, 50% and 95% return quantiles per ticker."""
     return S.return_quantiles(_indicators(spark, tables_dir))
@@ -413,3 +419,14 @@ m AS (SELECT r.*, (SELECT k FROM (SELECT unnest([{_SPLIT_RATIO_LIST}]) AS k, gen
                     WHERE abs(r.ratio / k - 1) <= 0.02 ORDER BY i LIMIT 1) AS matched_ratio FROM r)
 SELECT * FROM m WHERE matched_ratio IS NOT NULL
 """
+
+TICKER_PEERS_SQL = f"""
+WITH r AS (SELECT ticker, timestamp, "return" AS x FROM ({BAR_INDICATORS_SQL}) i WHERE "return" IS NOT NULL),
+p AS (
+  SELECT a.ticker, b.ticker AS peer, CAST(count(*) AS BIGINT) AS days, corr(a.x, b.x) AS correlation
+  FROM r a JOIN r b ON a.timestamp = b.timestamp AND a.ticker <> b.ticker
+  GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= 100 AND min(a.x) < max(a.x) AND min(b.x) < max(b.x)),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS INTEGER) AS rank FROM p)
+SELECT ticker, peer, rank, correlation, days FROM k WHERE rank <= 10
+"""

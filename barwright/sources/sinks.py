@@ -96,10 +96,15 @@ def publish(spark: SparkSession, output: str) -> None:
     storage.touch(spark, f"{output}/_PUBLISHED")
 
 
+def is_published(spark: SparkSession, output: str) -> bool:
+    """Whether ``output`` was finished."""
+    return storage.exists(spark, f"{output}/_PUBLISHED")
+
+
 def current_output(spark: SparkSession, home: str) -> str | None:
     """The newest published output below ``home``; None before the first."""
     for name in reversed(storage.children(spark, home)):
-        if storage.exists(spark, f"{home}/{name}/_PUBLISHED"):
+        if is_published(spark, f"{home}/{name}"):
             return f"{home}/{name}"
     return None
 

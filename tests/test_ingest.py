@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from barwright.operators import landing as L
 from barwright.operators import upsert as U
 from barwright.operators import vendor as V
-from barwright.plans.ingest import fill_bar_gaps, ingest_trade_bars, load_untyped_files, planned_trades, refresh_late_bars, vendor_batch
+from barwright.plans.ingest import (
+    _table_folder,
+    fill_bar_gaps,
+    ingest_trade_bars,
+    load_untyped_files,
+    planned_trades,
+    refresh_late_bars,
+    untyped_table,
+    vendor_batch,
+)
 from barwright.schemas import AGG_RESPONSE_SCHEMA, LANDING_LINE_SCHEMA
 from barwright.sources import sinks
 
@@ -248,10 +257,13 @@ def test_untyped_files_load_into_typed_tables(spark, scratch):
     kinds = [("long", 0), ("double", 1), ("date", 1), ("timestamp", 1), ("string", 1), ("string", 3)]
     assert got == [("n,n,", 1, "double", 1, 0), ("n,n,", 2, "string", 1, 0), ("n,n,", 3, "string", 1, 0),
                    *[("n,price,day,at,note,none", i, kind, 3, nulls) for i, (kind, nulls) in enumerate(kinds, 1)]]
-    assert [r.file_id for r in spark.read.parquet(f"{home}/rejected").collect()] == [3]
-    table = spark.read.parquet({r.header: r.path for r in report.collect()}["n,price,day,at,note,none"])
+    assert [r.file_id for r in spark.read.parquet(f"{sinks.current_output(spark, f'{home}/loads')}/rejected").collect()] == [3]
+    assert {r.header: (r.rows_loaded, r.total_rows) for r in report.collect()} == {"n,n,": (1, 1), "n,price,day,at,note,none": (3, 3)}
+    table = untyped_table(spark, home, "n,price,day,at,note,none")
     assert dict(table.dtypes) == {"n": "bigint", "price": "double", "day": "date", "at": "timestamp", "note": "string", "none": "string"}
     assert {r.n: r["at"] for r in table.collect()} == {1: d(2), -7: dt.datetime(2024, 1, 2, 3, 4, 5), 3: None}
+    # A load that stopped before its tables were complete leaves nothing behind.
+    table.limit(2).write.parquet(f"{sinks.next_output(spark, f'{home}/loads')}/{_table_folder('n,price,day,at,note,none')}")
     again = load_untyped_files(spark, home, lines_frame(spark, {2: files[2], 6: files[1]}))[1].collect()
     assert [(r.rows_loaded, r.total_rows) for r in again] == [(3, 6)]
     replaced = load_untyped_files(spark, home, lines_frame(spark, {2: files[2]}), "overwrite")[1].collect()

@@ -25,6 +25,7 @@ CASES = [
     (ingest.export_dated_bar_files, ingest.EXPORT_DATED_BARS_SQL),
     (ingest.ingest_trade_bar_table, ingest.INGEST_TRADE_BARS_SQL),
     (ingest.refreshed_bar_table, ingest.REFRESH_LATE_BARS_SQL),
+    (ingest.rebuilt_bar_table, ingest.REBUILD_BAR_TABLE_SQL),
     (ingest.filled_gap_table, ingest.FILL_BAR_GAPS_SQL),
     (ingest.landing_file_report, ingest.LANDING_FILE_CHECK_SQL),
     (reports.ingest_plan_table, reports.INGEST_PLAN_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (reports.win_rate_by_ticker_table, reports.WIN_RATE_BY_TICKER_SQL),
     (reports.return_by_day_of_month_table, reports.RETURN_BY_DAY_OF_MONTH_SQL),
     (reports.daily_breadth_table, reports.DAILY_BREADTH_SQL),
+    (reports.ticker_peer_table, reports.TICKER_PEERS_SQL),
     (reports.ticker_summary_table, reports.TICKER_SUMMARY_SQL),
     (reports.feature_drift_table, reports.FEATURE_DRIFT_BY_MONTH_SQL),
     (evaluation.class_weight_table, evaluation.CLASS_WEIGHTS_SQL),
