@@ -7,7 +7,8 @@ in the item and in the document. An item of ``n`` words has at least ``share * n
 beginning at another word. All but one fewer than that many words of an item, its rarest, are seeds; one of
 them begins a close pair in every copy that the alignment accepts, wherever the edits are.
 
-A few words are no proof of an edited copy, so items of few words are only searched as they are.
+A few words are no proof of an edited copy, so items of few words are only searched as they are. Even that proves nothing
+where the words are common: such an item counts only if its words would hardly come together by chance anywhere in the documents.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from barwright.sources.tables import read_table
 REACH = 2
 MIN_ITEM_WORDS = 8
 MIN_SHARE = 0.5
+MAX_CHANCE = 0.01
 ITEMS_TOGETHER = 5_000
 FOUND_SCHEMA = "doc_id long, item_id long, share double, end_word long"
 
@@ -51,19 +53,32 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], min_words: int = MIN_ITEM_WORDS):
         self.ids, self.items, self.words = [], [], {}
-        short = []
+        self.short_words: list[tuple[int, np.ndarray]] = []
+        self.short: list[tuple[np.ndarray, dict[int, list[int]]]] = []
         for item_id, text in items:
             words = np.array([self.words.setdefault(w, len(self.words) + 1) for w in plain_words(text)], np.int64)
             if len(words) >= min_words:
                 self.ids.append(item_id)
                 self.items.append(words)
             elif len(words):
-                short.append((item_id, words))
-        self.short = self._beginnings(short)
+                self.short_words.append((item_id, words))
         pairs = [self.pairs(item) for item in self.items]
         self.keys = np.unique(np.concatenate([p[1] for p in pairs])) if pairs else np.empty(0, np.int64)
         self.pairs_of = [(at, np.searchsorted(self.keys, key)) for at, key in pairs]
 
+    def choose_short(self, counts: np.ndarray, max_chance: float = MAX_CHANCE) -> None:
+        """Search the items of few words of which fewer than ``max_chance`` occurrences are expected by chance.
+
+        ``counts`` are the occurrences in all documents of the words by number, 0 standing for all that are in no item. Words
+        of a phrase draw each other, so beside the rarest one the others count with the root of their frequency."""
+        total = max(counts.sum(), 1)
+        kept = []
+        for item_id, words in self.short_words:
+            share = np.sort(np.maximum(counts[words], 1) / total)
+            if total * share[0] * np.sqrt(share[1:]).prod() < max_chance:
+                kept.append((item_id, words))
+        self.short = self._beginnings(kept)
+
     def _beginnings(self, items: list[tuple[int, np.ndarray]]) -> list[tuple[np.ndarray, dict[int, list[int]]]]:
         """For each length the beginnings of the items, as numbers in order, and the items that end there."""
         levels, at = [], np.zeros(len(items), np.int64)
@@ -185,7 +200,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_share
 
     ``share`` is the alignment score over that of a full, unchanged copy. Case, ASCII punctuation and white space
     do not count. Null and empty texts match nothing. Items of fewer than ``min_words`` words are found only as exact,
-    whole copies. The benchmark is taken in blocks of a fixed number of items, each sent
+    whole copies, and only if their words are too rare to meet by chance. The benchmark is taken in blocks of a fixed number of items, each sent
     to all executors, so that its size has no limit.
     """
     texts = documents.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -212,25 +227,32 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_share: flo
 
 
 def _indexes(texts: DataFrame, benchmark: DataFrame, min_share: float, min_words: int) -> Iterator[BenchmarkIndex]:
-    """The benchmark in blocks of ``ITEMS_TOGETHER`` items, with seeds chosen by their frequency in ``texts``."""
+    """The benchmark in blocks of ``ITEMS_TOGETHER`` items, with seeds and short items chosen by their frequency in ``texts``."""
     rows = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
     items = ((row["item_id"], bytes(row["text"])) for row in rows.toLocalIterator())
     while block := list(islice(items, ITEMS_TOGETHER)):
         index = BenchmarkIndex(block, min_words)
-        index.choose_seeds(_pair_frequency(texts, index), min_share)
+        frequency = _frequencies(texts, index)
+        index.choose_seeds(frequency[:len(index.keys)], min_share)
+        index.choose_short(frequency[len(index.keys):])
         yield index
 
 
-def _pair_frequency(texts: DataFrame, index: BenchmarkIndex) -> np.ndarray:
-    """The number of texts that hold each close pair of the index."""
+def _frequencies(texts: DataFrame, index: BenchmarkIndex) -> np.ndarray:
+    """The number of texts that hold each close pair of the index, and after these how often each of its words occurs.
+
+    Words are only counted where the index has items of few words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(index.keys), np.int64)
+        total = np.zeros(len(index.keys) + len(index.words) + 1, np.int64)
         for batch in batches:
             for text in batch.column("text"):
-                total[np.unique(index.look_up(text.as_py())[2])] += 1
+                words, _, pairs = index.look_up(text.as_py())
+                total[np.unique(pairs)] += 1
+                if index.short_words:
+                    total[len(index.keys):] += np.bincount(words, minlength=len(index.words) + 1)
         yield pa.record_batch({"key": np.flatnonzero(total), "n": total[total > 0]})
 
-    frequency = np.zeros(len(index.keys), np.int64)
+    frequency = np.zeros(len(index.keys) + len(index.words) + 1, np.int64)
     for row in texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).collect():
         frequency[row[0]] = row[1]
     return frequency

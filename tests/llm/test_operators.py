@@ -143,11 +143,12 @@ def test_benchmark_search_equals_aligning_everything():
 def test_short_and_unspaced_benchmark_items_are_found(spark):
     """Questions made up for the test; the copy in the second document has one character changed."""
     texts = ["So: who wrote Hamlet? He did.", "他说中国的首都是哪一座大城市呢然后走了", "who then wrote hamlet", "hamlet who wrote", ""]
+    texts += ["yes we walked by the river", "Yes.", *(f"{prose(i, 100)} yes it was in the end" for i in range(10))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "中国的首都是哪一个大城市呢"), (3, "who wrote macbeth"), (4, "")],
-                                  "item_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "中国的首都是哪一个大城市呢"), (3, "who wrote macbeth"), (4, ""),
+                                   (5, "Yes"), (6, "in the end"), (7, "unseen")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(docs, items).collect()} == {(0, 1), (1, 2)}
-    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {2, 3, 4}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == set(range(2, len(texts)))
 
 
 def test_benchmark_in_several_blocks_and_documents_without_id(spark, monkeypatch):
