@@ -3,9 +3,11 @@
 import json
 import os
 import uuid
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barwright.llm import decontamination, lm_scoring, neighbours, packing, quality, repeated_text, simhash, token_shards, toxicity
@@ -208,6 +210,19 @@ def test_language_model_counts(documents):
     assert {d: len(t) + 1 for d, t in texts.items()} == rows.n_tokens.to_dict()
     assert {d: sum(w.lower() in known for w in t) + 1 for d, t in texts.items()} == rows.n_known.to_dict()
     assert (rows.score < 0).all() and json.dumps(rows.score.tolist())
+    counts = Counter(w.lower() for d, t in texts.items() if d % 2 == 0 for w in [*t, "\n"])  # a line feed stands for the end
+    base = {d: sum(np.log10((counts[w.lower()] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for w in [*t, "\n"]) for d, t in texts.items()}
+    assert rows.base_score.to_dict() == pytest.approx(base)
+    assert set(rows.train_tokens) == {counts.total()}
+
+
+def test_language_model_does_not_depend_on_partitions_and_beats_word_counts(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    one, many = (lm_scoring.score_documents(docs.repartition(n), F.col("doc_id") % 4 > 0, read_tokenizer()).toPandas().set_index("doc_id").sort_index()
+                 for n in (1, 8))
+    assert one.score.to_numpy() == pytest.approx(many.score.to_numpy(), rel=1e-3)
+    held_out = one[one.index % 4 == 0]
+    assert held_out.score.sum() > held_out.base_score.sum()
 
 
 def test_language_model_learns_from_the_end_of_long_texts(spark):
