@@ -68,14 +68,15 @@ def fit_forest(train: DataFrame, features: list[str], settings: ForestSettings,
     return forest_pipeline(features, settings, label).fit(M.with_class_weight(train, label))
 
 
-def fit_logistic(train: DataFrame, feature: str = "change", label: str = "winner") -> PipelineModel:
+def fit_logistic(train: DataFrame, features: str | list[str] = "change", label: str = "winner") -> PipelineModel:
     """L2 logistic regression with intercept and no scaling, penalty matching ``C = 1``.
 
     The penalty ``0.5 * |w|^2 + C * sum(loss)`` equals MLlib's
     ``mean(loss) + regParam / 2 * |w|^2`` with ``regParam = 1 / (C * n)``.
     """
     n = train.count()
-    assembler = VectorAssembler(inputCols=[feature], outputCol="features", handleInvalid="error")
+    assembler = VectorAssembler(inputCols=[features] if isinstance(features, str) else features, outputCol="features",
+                                handleInvalid="error")
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=1.0 / n, elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=200, tol=1e-10)
     return Pipeline(stages=[assembler, lr]).fit(train)
