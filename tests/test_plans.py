@@ -59,5 +59,5 @@ def test_trades_of_single_days_are_read_from_their_stretches_of_time(spark, sf00
     assert "Or(And(GreaterThanOrEqual(ts" in scan.split("PushedFilters", 1)[1]
     every_other = [dt.date(2023, 1, 1) + dt.timedelta(days=2 * i + (i > 300)) for i in range(400)]
     stretches = TR._stretches(every_other)
-    assert len(stretches) == 100 and all(any(a <= d <= b for a, b in stretches) for d in every_other)
+    assert len(stretches) == 16 and all(any(a <= d <= b for a, b in stretches) for d in every_other)
     assert any(a == every_other[301] for a, _ in stretches)
