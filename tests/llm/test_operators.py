@@ -3,6 +3,7 @@
 import json
 import os
 import uuid
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -89,14 +90,39 @@ def test_slots_are_a_permutation():
     assert sorted(token_shards.permute(np.arange(1000), 1000, 3).tolist()) == list(range(1000))
 
 
-def test_token_shards_round_trip(spark, documents, scratch):
+@pytest.mark.parametrize("shards", [1, 3])
+def test_token_shards_hold_every_document_in_one_order(spark, documents, scratch, shards):
+    """Rows without an id and repeated rows are made up for the test."""
+    docs = documents.select("doc_id", "text").union(spark.createDataFrame([(None, "no id"), (None, None), (3, "again"), (3, "again")], "doc_id long, text string"))
+    definition, read, listed = read_tokenizer(), [], []
+    for n in (1, 8):
+        folder = os.path.join(scratch, f"shards-{uuid.uuid4().hex}")
+        places = token_shards.write_shards(docs.repartition(n), definition, folder, shards, length=32).orderBy("slot").collect()
+        read.append(token_shards.read_slots(folder, length=32))
+        listed.append(places)
+        assert [r.slot for r in places] == list(range(len(read[-1])))
+        for r in places[::7]:
+            (row,) = token_shards.read_slots(folder, r.slot, 1, length=32)
+            assert zlib.crc32(row.tobytes()) == r.ids_crc32
+    assert (read[0] == read[1]).all() and listed[0] == listed[1]
+    tokenizer, expected = Tokenizer.from_str(definition), Counter()
+    for r in docs.collect():
+        expected.update([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2])
+    assert Counter(int(i) for row, r in zip(read[0], listed[0], strict=True) for i in row[:r.n_tokens]) == expected
+    assert {d for r in listed[0] for d in r.doc_ids} == {r.doc_id for r in docs.collect()}
+
+
+def test_parts_are_joined_to_full_sequences():
+    parts = [np.array(x, "<u2").tobytes() for x in ([1, 1, 1, 1], [3, 2], [4, 2], [5, 5, 2], [6, 6, 6, 6])]
+    rows, used, docs = token_shards.join_parts([10, 11, 12, None, 10], parts, 4, 2, "<u2")
+    assert rows.tolist() == [[1, 1, 1, 1], [6, 6, 6, 6], [3, 2, 4, 2], [5, 5, 2, 2]]
+    assert used == [4, 4, 4, 3] and docs == [[10], [10], [11, 12], [None]]
+
+
+def test_no_documents_give_no_slots(spark, documents, scratch):
     folder = os.path.join(scratch, f"shards-{uuid.uuid4().hex}")
-    rows = token_shards.token_sequences(documents.coalesce(1), read_tokenizer(), length=32)
-    placed = token_shards.write_shards(rows, folder, token_shards.PER_TASK, 3).collect()
-    ids = {r.slot: np.frombuffer(r.ids, "<u2").tolist() for r in rows.collect()}
-    for r in placed:
-        assert token_shards.read_shard(folder, r.shard, r.position, 1, length=32)[0].tolist() == ids[r.slot]
-    assert len(placed) == len(ids)
+    assert token_shards.write_shards(documents.where("doc_id < 0"), read_tokenizer(), folder, 2, length=32).count() == 0
+    assert token_shards.read_slots(folder, length=32).shape == (0, 32)
 
 
 def test_edited_benchmark_items_are_found(spark):
