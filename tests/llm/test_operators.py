@@ -191,19 +191,39 @@ def test_benchmark_in_several_blocks_and_documents_without_id(spark, monkeypatch
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 5
 
 
-def test_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("cell_rows", [100, 10_000])
+def test_neighbours_equal_brute_force(spark, cell_rows):
+    """Vectors made up for the test: clusters, many copies of one vector, and some that cannot be compared."""
     rng = np.random.default_rng(1)
-    vectors = rng.standard_normal((300, 8))
-    vectors[7] = vectors[8]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8)]
+    vectors = np.repeat(rng.standard_normal((20, 8)) * 3, 30, axis=0) + rng.standard_normal((600, 8))
+    vectors[200:300] = vectors[8]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (920, [0.0] * 8), (940, [float("nan")] * 8), (960, [None] * 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5, block_rows=100).collect()
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5, cell_rows).toPandas().sort_values(["query_id", "rank"])
     hits = 0
-    for q in range(0, 300, 20):
-        best = vectors @ vectors[q]
-        best[q] = -np.inf
-        hits += len({r.vec_id for r in got if r.query_id == q} & set(np.argsort(-best)[:5].tolist()))
-    assert hits >= 0.9 * 15 * 5
+    assert set(got.query_id) == set(range(0, 600, 20))
+    for q, found in got.groupby("query_id"):
+        products = (vectors * vectors[q]).sum(axis=1)
+        assert found["rank"].tolist() == [1, 2, 3, 4, 5] and q not in set(found.vec_id)
+        assert found.score.tolist() == pytest.approx(products[found.vec_id].tolist(), rel=1e-12)
+        assert list(zip(-found.score, found.vec_id, strict=True)) == sorted(zip(-found.score, found.vec_id, strict=True))
+        best = [i for i in np.lexsort((np.arange(600), -products)) if i != q][:5]
+        hits += len(set(best) & set(found.vec_id))
+    assert hits >= 0.95 * 30 * 5
+
+
+def test_few_or_no_vectors_have_few_or_no_neighbours(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, None)], "vec_id long, embedding array<float>")
+    assert [tuple(r) for r in neighbours.nearest_neighbours(table, table.where("vec_id = 1"), 5).collect()] == [(1, 1, 2, 2.0)]
+    assert neighbours.nearest_neighbours(table.where("vec_id = 3"), table, 5).count() == 0
+
+
+def test_every_place_has_one_cell():
+    places = np.random.default_rng(2).standard_normal((1000, 3))
+    places[:300] = places[0]
+    cells = neighbours.cell_of(neighbours.split_cells(places, 7), places)
+    assert set(cells) == set(range(cells.max() + 1)) and 5 <= len(set(cells)) <= 7
+    assert len(set(cells[:300])) == 1
 
 
 def test_main_text_of_unseen_layouts(spark):
