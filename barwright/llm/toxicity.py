@@ -27,6 +27,7 @@ from barwright.sources.tables import read_table
 
 SAMPLE_DOCUMENTS = 10_000
 MIN_EVIDENCE = 12.0
+MIN_LIFT = 8.0
 STEM = (4, 9)
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -72,10 +73,11 @@ def toxic_stems(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DO
                 min_evidence: float = MIN_EVIDENCE) -> tuple[str, ...]:
     """Word beginnings, folded, that labelled documents show to be a sign of toxic text.
 
-    About ``sample`` labelled documents are looked at. A beginning counts once for every word that comes
-    before it in toxic documents, so that copies of one document prove nothing, and once for every
-    clean document that has it. It is chosen if at least nine in ten counts are toxic and the
-    log likelihood ratio against chance is ``min_evidence``; of those that begin alike, the shortest."""
+    About ``sample`` labelled documents are looked at. In toxic documents a beginning counts once for every word that
+    comes before it, so that copies of one document prove nothing; in clean ones every time. It is chosen if it
+    is at least ``MIN_LIFT`` times as frequent in toxic text and the log likelihood ratio against chance is
+    ``min_evidence``; of those that begin alike, the one with the most evidence."""
+    checkpoint_root(documents.sparkSession)
     folding = _folding()
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -93,20 +95,23 @@ def toxic_stems(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DO
                     toxic.update((w[:n], zlib.crc32(before.encode())) for before, w in zip(["", *words], words, strict=False)
                                  for n in range(STEM[0], min(len(w), STEM[1]) + 1))
                 else:
-                    clean.update({w[:n] for w in set(words) for n in range(STEM[0], min(len(w), STEM[1]) + 1)})
+                    clean.update(w[:n] for w in words for n in range(STEM[0], min(len(w), STEM[1]) + 1))
         yield pa.record_batch([pa.array([*(t for t, _ in toxic), *clean], pa.string()),
                                pa.array([*(b for _, b in toxic), *([-1] * len(clean))], pa.int64()),
                                pa.array([*([0] * len(toxic)), *clean.values()], pa.int64())], ["stem", "before", "clean"])
 
     rows = documents.join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(count, "stem string, before long, clean long")
     stems = rows.groupBy("stem", "before").agg(F.sum("clean").alias("clean")).groupBy("stem").agg(
-        F.sum("clean").alias("clean"), F.sum((F.col("before") >= 0).cast("int")).alias("toxic"))
-    usual, part = sizes[1] / sum(sizes.values()), F.col("toxic") / (F.col("toxic") + F.col("clean"))
+        F.sum("clean").alias("clean"), F.sum((F.col("before") >= 0).cast("int")).alias("toxic")).checkpoint()
+    toxic, clean = stems.where(F.length("stem") == STEM[0]).agg(F.sum("toxic"), F.sum("clean")).first()
+    if not toxic or not clean:
+        return ()
+    usual, part = toxic / (toxic + clean), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(part / usual) + F.col("clean") * F.log((1 - part + 1e-12) / (1 - usual))
-    found = stems.where((F.col("toxic") > 0) & (part >= 0.9)).where(evidence >= min_evidence)
+    found = stems.where((F.col("toxic") > 0) & (F.col("toxic") * clean >= MIN_LIFT * toxic * F.col("clean"))).where(evidence >= min_evidence)
     kept: set[str] = set()
-    for (stem,) in sorted(found.select("stem").collect(), key=lambda r: (len(r[0]), r[0])):
-        if not any(stem[:n] in kept for n in range(STEM[0], len(stem))):
+    for stem, _ in sorted(found.select("stem", evidence).collect(), key=lambda r: (-r[1], len(r[0]), r[0])):
+        if not any(stem.startswith(k) or k.startswith(stem) for k in kept):
             kept.add(stem)
     return tuple(sorted(kept))
 
@@ -148,8 +153,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, lexicon: tuple[str,
 
     Learns from ``labels`` (``doc_id``, ``toxic`` 0 or 1; others are ignored): a word weighs as much as its
     log odds of being in a toxic rather than a clean document, at least 0, and one that no labelled
-    document holds weighs as much as the average one. The sum of a document's weights and its length
-    then go through a logistic regression. Without labels of both classes every word weighs 1, and a
+    document holds weighs as much as the average one. The sum of a document's weights, that sum for each
+    hundred words, and the length then go through a logistic regression: a long clean text may hold a few such words by chance. Without labels of both classes every word weighs 1, and a
     document with any match scores at least one half."""
     checkpoint_root(documents.sparkSession)
     stems = toxic_stems(documents, labels)
@@ -165,10 +170,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, lexicon: tuple[str,
     usual = sum(weights.values()) / len(weights) if weights else 1.0
     table = F.create_map(*(F.lit(x) for term in dict.fromkeys((*lexicon, *stems)) for x in (term, float(weights.get(term, usual)))))
     weight = F.aggregate("terms", F.lit(0.0), lambda total, term: total + table[term])
-    rows = matches.select("doc_id", F.log1p(weight).alias("weight"), F.log1p("n_words").alias("length"))
+    rows = matches.select("doc_id", F.log1p(weight).alias("weight"), F.log1p(100 * weight / F.greatest("n_words", F.lit(1))).alias("density"),
+                          F.log1p("n_words").alias("length"))
     if not trained:
         return rows.select("doc_id", F.when(F.col("weight") > 0, 1 - F.exp(-F.col("weight"))).otherwise(0.0).alias("score"))
-    rows = VectorAssembler(inputCols=["weight", "length"], outputCol="features").transform(rows)
+    rows = VectorAssembler(inputCols=["weight", "density", "length"], outputCol="features").transform(rows)
     model = LogisticRegression(labelCol="toxic", regParam=1e-4).fit(
         rows.join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id"))
     return model.transform(rows).select("doc_id", vector_to_array("probability")[1].alias("score"))

@@ -235,13 +235,23 @@ def test_main_text_of_unseen_layouts(spark):
     assert (got[1], got[2], got[3]) == ("A & B\nFirst text.\nSecond one.", "", "")
 
 
-def test_quality_and_toxicity_on_held_out_labels(spark, data_root):
+def test_quality_on_held_out_labels(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
-    labels = spark.read.parquet(f"{tables}/labels.parquet")
-    for found, label, least in ((quality.document_quality_table(spark, tables), "quality", 0.95),
-                                (toxicity.document_toxicity_table(spark, tables), "toxic", 0.9)):
-        rows = found.where("held_out").join(labels, "doc_id").toPandas()
-        assert (rows.predicted == rows[label]).mean() >= least
+    rows = quality.document_quality_table(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").toPandas()
+    assert (rows.predicted == rows.quality).mean() >= 0.95
+
+
+def test_held_out_toxic_texts_are_found_and_clean_ones_left_alone(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    rows = toxicity.document_toxicity_table(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").toPandas()
+    assert rows.predicted[rows.toxic == 1].mean() >= 0.9
+    assert rows.predicted[rows.toxic == 0].mean() <= 0.01
+
+
+def test_toxicity_without_documents_or_labels(spark, documents):
+    labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, toxic int")
+    assert toxicity.toxicity_scores(documents.where("doc_id < 0"), labels).count() == 0
+    assert {r.score for r in toxicity.toxicity_scores(documents, labels).collect()} == {0.0}
 
 
 def test_disguised_insults_match_and_harmless_phrases_do_not(spark):
