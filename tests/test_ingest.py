@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 import re
+import time
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +154,24 @@ def test_landing_csv_round_trip_one_file_per_response(spark, scratch):
             assert fh.readline().strip() == "ticker,timestamp,open,close,volume"
 
 
+def test_csv_files_per_key_in_a_new_folder_equal_sparks_in_less_time(spark, scratch):
+    home = os.path.join(scratch, f"keys-{uuid.uuid4().hex}")
+    os.makedirs(f"{home}/existing")
+    rows = spark.range(1_600).selectExpr("concat('a/', id % 800) AS k", "if(id % 7 = 0, NULL, concat('x, \"', id)) AS name", "id / 3 AS price",
+                                         "timestamp_seconds(id) AS at").checkpoint()
+    seconds, files = {}, {}
+    for folder in ("existing", "new"):
+        start = time.perf_counter()
+        sinks.write_csv_per_key(rows, f"{home}/{folder}", "k")
+        seconds[folder] = time.perf_counter() - start
+        files[folder] = {p.parent.name: sorted(p.read_text().splitlines()) for p in Path(home, folder).glob("*/*.csv")}
+    assert len(files["new"]) == 800 and files["new"] == files["existing"]
+    assert seconds["new"] < seconds["existing"] / 2
+    sinks.write_csv_per_key(rows.where("k = 'a/1'").limit(1), f"{home}/new", "k")
+    assert {len(p.read_text().splitlines()) for p in Path(home, "new").glob("k=a%2F1/*.csv")} == {2}
+    assert len(list(Path(home, "new").glob("*/*.csv"))) == 800
+
+
 def test_a_stopped_table_creation_is_completed_with_its_seed(spark, scratch):
     path = os.path.join(scratch, f"bars-{uuid.uuid4().hex}")
     seed = spark.createDataFrame([("A", d(1), 1.0, 1.0, 1.0), ("B", d(1), 2.0, 2.0, 2.0)], BARS)
