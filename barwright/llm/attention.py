@@ -15,6 +15,8 @@ from barwright.llm.blocks import mix
 
 STEP = 16
 CONTEXT = 16
+BEFORE = CONTEXT + 1
+SEGMENT = 16 * STEP
 WIDTH = 16
 OWN_CLASS = 80
 GROUPS = 16
@@ -40,8 +42,7 @@ class AttentionModel:
                 real = place >= 0
                 score = forward(self.values, inputs[at:at + 64])["scores"]
                 own = np.take_along_axis(score, self.class_of[ids[np.maximum(place, 0)]][..., None], axis=2)[..., 0]
-                np.exp(score, out=score)
-                out[place[real]] = (own - np.log(score.sum(axis=2)))[real]
+                out[place[real]] = (own - np.log(_exp(score) @ np.ones(score.shape[2], np.float32)))[real]
         return out + self.share[ids]
 
 
@@ -69,55 +70,79 @@ def _cut(vectors: np.ndarray, size: np.ndarray, end: np.ndarray, window: np.ndar
     return inputs, np.where(place < size[text][:, None], begin + place, -1)
 
 
-def draw_windows(ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, share: float, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A ``share`` of all windows of whole texts: hashes, input ids and wanted ids (-1: none).
+def cut_texts(ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whole texts in segments of ``SEGMENT`` ids, each after the ids before it, with ``none`` where there is no text.
 
-    A window's hash of document and place decides, so that the same ones are drawn however the texts are read."""
-    count = -(-sizes // STEP)
-    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    key = mix(np.repeat(mix(docs), count) + place.astype(np.uint64))
-    drawn = np.flatnonzero(key <= np.uint64(min(share, 1) * (2**64 - 2**12)))
-    inputs, places = _cut(ids, sizes, np.cumsum(sizes), drawn, start)
-    return key[drawn], inputs, np.where(places >= 0, ids[np.maximum(places, 0)], -1)
+    Returns each segment's hash of document and place, which does not depend on how the texts are read, and its ids."""
+    count = -(-sizes // SEGMENT)
+    text = np.repeat(np.arange(len(sizes)), count)
+    number = np.arange(len(text)) - (np.cumsum(count) - count)[text]
+    begin, out = np.cumsum(sizes) - sizes, np.empty((len(text), BEFORE + SEGMENT), np.min_scalar_type(none))
+    for at in range(0, len(text), 4096):
+        own = text[at:at + 4096]
+        place = number[at:at + 4096, None] * SEGMENT + np.arange(-BEFORE, SEGMENT)
+        inside = (place >= 0) & (place < sizes[own, None])
+        out[at:at + 4096] = np.where(inside, ids[np.where(inside, begin[own, None] + place, 0)], none)
+    return mix(mix(docs)[text] + number.astype(np.uint64)), out
 
 
-_HIDDEN = np.where(np.arange(CONTEXT + STEP) <= CONTEXT + np.arange(STEP)[:, None], 0, -1e9).astype(np.float32)
+_SEEN = (np.arange(CONTEXT + STEP) <= CONTEXT + np.arange(STEP)[:, None]).astype(np.float32)
+
+
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``x @ matrix`` in one product over all windows, not one for each."""
+    return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
+
+
+def _turned(x: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
+def _exp(scores: np.ndarray) -> np.ndarray:
+    """Exponentials in place, of scores held within what single precision can add up."""
+    np.clip(scores, -60, 60, out=scores)
+    return np.exp(scores, out=scores)
 
 
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarray]:
     """Class scores for the scored places of each window, and what training needs of the way there."""
-    x = w["vectors"][inputs] + w["places"]
-    query, key, value = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
-    weight = query @ key.transpose(0, 2, 1) + _HIDDEN
-    weight -= weight.max(axis=2, keepdims=True)
-    np.exp(weight, out=weight)
-    weight /= weight.sum(axis=2, keepdims=True)
-    state = x[:, CONTEXT:] + weight @ value
-    scores = state @ w["classes"] + w["usual"]
-    return {"x": x, "query": query, "key": key, "value": value, "weight": weight, "state": state, "scores": scores}
+    x = w["vectors"].take(inputs, axis=0)
+    x += w["places"]
+    last = np.ascontiguousarray(x[:, CONTEXT:])
+    query, key, value = _times(last, w["query"]), _times(x, w["key"]), _times(x, w["value"])
+    weight = _exp(query @ _turned(key))
+    weight *= _SEEN
+    weight *= (1 / (weight @ np.ones(CONTEXT + STEP, np.float32)))[..., None]
+    state = weight @ value
+    state += last
+    scores = _times(state, w["classes"])
+    scores += w["usual"]
+    return {"x": x, "last": last, "query": query, "key": key, "value": value, "weight": weight, "state": state, "scores": scores}
 
 
 def slopes(w: dict[str, np.ndarray], inputs: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradient of the mean log loss; ``wanted`` are classes, -1 where there is nothing to predict."""
+    """Gradient of the summed log loss; ``wanted`` are classes, -1 where there is nothing to predict."""
     f = forward(w, inputs)
-    p = np.exp(f["scores"] - f["scores"].max(axis=2, keepdims=True))
-    p /= p.sum(axis=2, keepdims=True)
-    real = wanted >= 0
-    p[(*np.nonzero(real), wanted[real])] -= 1
-    p *= real[..., None] / np.float32(real.sum())
-    state = p @ w["classes"].T
-    out = {"classes": np.tensordot(f["state"], p, ([0, 1], [0, 1])), "usual": p.sum(axis=(0, 1))}
-    value = f["weight"].transpose(0, 2, 1) @ state
-    weight = state @ f["value"].transpose(0, 2, 1)
-    weight = f["weight"] * (weight - (weight * f["weight"]).sum(axis=2, keepdims=True))
-    query, key = weight @ f["key"], weight.transpose(0, 2, 1) @ f["query"]
-    x = key @ w["key"].T + value @ w["value"].T
-    x[:, CONTEXT:] += state + query @ w["query"].T
-    for name, slope, source in (("query", query, f["x"][:, CONTEXT:]), ("key", key, f["x"]), ("value", value, f["x"])):
-        out[name] = np.tensordot(source, slope, ([0, 1], [0, 1]))
+    p = _exp(f["scores"]).reshape(wanted.size, -1)
+    wanted = wanted.ravel()
+    real = np.flatnonzero(wanted >= 0)
+    p *= ((wanted >= 0) / (p @ np.ones(p.shape[1], np.float32))).astype(np.float32)[:, None]
+    p[real, wanted[real]] -= 1
+    state = (p @ w["classes"].T).reshape(f["state"].shape)
+    out = {"classes": f["state"].reshape(-1, WIDTH).T @ p, "usual": np.ones(len(p), np.float32) @ p}
+    value = _turned(f["weight"]) @ state
+    weight = state @ _turned(f["value"])
+    weight *= f["weight"]
+    weight -= f["weight"] * (weight @ np.ones(CONTEXT + STEP, np.float32))[..., None]
+    query, key = weight @ f["key"], _turned(weight) @ f["query"]
+    x = _times(key, w["key"].T)
+    x += _times(value, w["value"].T)
+    x[:, CONTEXT:] += state + _times(query, w["query"].T)
+    for name, slope, source in (("query", query, f["last"]), ("key", key, f["x"]), ("value", value, f["x"])):
+        out[name] = source.reshape(-1, WIDTH).T @ slope.reshape(-1, WIDTH)
     out["places"] = x.sum(axis=0)
-    out["vectors"] = np.zeros_like(w["vectors"])
-    np.add.at(out["vectors"], inputs.ravel(), x.reshape(-1, x.shape[2]))
+    at = (inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+    out["vectors"] = np.bincount(at, weights=x.ravel(), minlength=w["vectors"].size).reshape(-1, WIDTH).astype(np.float32)
     return out
 
 
@@ -168,19 +193,27 @@ def new_model(profiles: np.ndarray, opens: np.ndarray, seed: int = 5) -> Attenti
     return AttentionModel(class_of, share, vector_of, w)
 
 
-def train(model: AttentionModel, inputs: np.ndarray, wanted: np.ndarray, steps: int, batch: int, rate: float,
+def train(model: AttentionModel, segments: np.ndarray, rate: float, batch: int, steps: int | None = None,
           seed: int = 5) -> dict[str, np.ndarray]:
-    """The model's values after ``steps`` of Adam on drawn windows, all of them in turn, in random order."""
+    """The model's values after ``steps`` of Adam on the windows of all ``segments``, in random order; by default once through all."""
     w = {n: v.copy() for n, v in model.values.items()}
-    inputs, wanted = model.vector_of[inputs], np.where(wanted >= 0, model.class_of[wanted], -1)
+    none, class_of = len(model.class_of), np.append(model.class_of, -1)
+    row, place = np.nonzero(segments[:, BEFORE::STEP] != none)
+    first, ids = row * segments.shape[1] + place * STEP, segments.ravel()
+    batch = min(batch, len(first))
+    steps = steps or -(-len(first) // batch)
     rng, order = np.random.default_rng(seed), np.empty(0, np.int64)
     mean, spread = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        while len(order) < batch:
-            order = np.r_[order, rng.permutation(len(inputs))]
+        if len(order) < batch:
+            order = np.r_[order, rng.permutation(len(first))]
         pick, order = order[:batch], order[batch:]
-        now = rate * min(1, 2 * (1 - step / (steps + 1)))
-        for n, slope in slopes(w, inputs[pick], wanted[pick]).items():
+        window = ids[first[pick][:, None] + np.arange(BEFORE + STEP)]
+        inputs, wanted = model.vector_of[window[:, :-1]], class_of[window[:, BEFORE:]]
+        parts = [slopes(w, inputs[at:at + 64], wanted[at:at + 64]) for at in range(0, batch, 64)]  # few enough for the cache
+        real, now = np.float32((wanted >= 0).sum()), rate * min(1, 2 * (1 - step / (steps + 1)))
+        for n in w:
+            slope = sum(part[n] for part in parts) / real
             mean[n] = 0.9 * mean[n] + 0.1 * slope
             spread[n] = 0.98 * spread[n] + 0.02 * slope**2
             w[n] -= (now * (mean[n] / (1 - 0.9**step)) / (np.sqrt(spread[n] / (1 - 0.98**step)) + 1e-8)).astype(np.float32)

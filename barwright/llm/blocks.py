@@ -54,11 +54,11 @@ def scatter(rows: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.Rec
 
 
 def per_bucket(blocks: DataFrame, work: Callable[[np.ndarray], Iterable[pa.RecordBatch]],
-               dtype: np.dtype, schema: str, together: int = 32 << 20) -> DataFrame:
+               dtype: np.dtype, schema: str, together: int = 32 << 20, partitions: int | None = None) -> DataFrame:
     """Run ``work(rows)`` over all buckets, each whole and in one call.
 
     Buckets of a partition share a call up to ``together`` bytes, so that small ones do not end in many
-    small blocks."""
+    small blocks. Work that is long for its bytes needs a number of ``partitions``, or Spark joins small ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held, size = None, [], 0
         for batch in batches:
@@ -72,7 +72,8 @@ def per_bucket(blocks: DataFrame, work: Callable[[np.ndarray], Iterable[pa.Recor
         if held:
             yield from work(unpack(held, dtype))
 
-    return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
+    dealt = blocks.repartition(partitions, "bucket") if partitions else blocks.repartition("bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(run, schema)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

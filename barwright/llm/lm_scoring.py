@@ -2,9 +2,9 @@
 
 A text is scored as its lower-cased words and an end. A causal self-attention model predicts their
 subwords; a word's probability is the weighted mean of the model's and of its frequency in the corpus, smoothed as
-in the word-frequency model. Word and subword counts cover all training documents. The attention model learns from windows drawn from
-all of their text, a fixed share of it: a start on some windows, then rounds in which groups of windows are
-learned from on their own and the results are averaged. Hashes choose windows and groups, so that scores do not depend on
+in the word-frequency model. Word and subword counts cover all training documents. The attention model learns from
+all of their text too: a start on some of it, then rounds in which groups of segments are learned from on their own and
+the results are averaged, until every segment has had its turn. Hashes choose groups, so that scores do not depend on
 how Spark deals the texts. Frequent words, a fixed number of them, are looked up where
 the texts are read; the rest are shuffled to their counts.
 """
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.attention import CONTEXT, PROFILE, STEP, AttentionModel, draw_windows, new_model, subword_profiles, train
+from barwright.llm.attention import BEFORE, PROFILE, SEGMENT, AttentionModel, cut_texts, new_model, subword_profiles, train
 from barwright.llm.blocks import BLOCK_SCHEMA, bucket_count, mix, per_bucket, scatter, text_groups, unpack
 from barwright.llm.quality import held_out
 from barwright.llm.tokens import TextEncoder, read_tokenizer
@@ -28,20 +28,21 @@ from barwright.session import checkpoint_root
 from barwright.sources.tables import read_table
 
 FREQUENT_WORDS = 50_000
-WINDOW_SHARE = 1 / 64
-LEAST_BYTES = 4_000_000
-START_WINDOWS = 50_000
-GROUP_WINDOWS = 8_192
+START_SEGMENTS = 3_125
+GROUP_BYTES = 8 << 20
 ROUNDS = 2
 MODEL_SHARE = 0.5
 
 _COUNT = np.dtype([("word", "<u8"), ("doc", "<i8"), ("n", "<i8"), ("chance", "<f4"), ("total", "?")])
 _SUBWORD = np.dtype([("id", "<u8"), ("sums", "<f8", (PROFILE + 1,))])
-_WINDOW = np.dtype([("key", "<u8"), ("inputs", "<i4", (CONTEXT + STEP,)), ("wanted", "<i4", (STEP,))])
 _VALUE = np.dtype([("at", "<u4"), ("value", "<f8")])
 _PART = np.dtype([("doc", "<i8"), ("tokens", "<i8"), ("known", "<i8"), ("base", "<f8"), ("score", "<f8")])
 
 
+def _segment(vocabulary: int) -> np.dtype:
+    return np.dtype([("key", "<u8"), ("ids", np.min_scalar_type(vocabulary), (BEFORE + SEGMENT,))])
+
+
 def _hash(words: list[bytes]) -> np.ndarray:
     digest = xxhash.xxh64_intdigest
     return np.array([digest(w) for w in words], np.uint64)
@@ -77,8 +78,8 @@ class WordEncoder:
         return ids, begin, np.diff(np.r_[0, ends])
 
 
-def read_texts(documents: DataFrame, tokenizer: str, share: float) -> DataFrame:
-    """Blocks of what scoring learns from, all documents read whole: by ``kind`` word counts (0), subwords (1), windows (2)."""
+def read_texts(documents: DataFrame, tokenizer: str, groups: int) -> DataFrame:
+    """Blocks of what scoring learns from, all documents read whole: by ``kind`` word counts (0), subwords (1), segments in ``groups`` (2)."""
     buckets = bucket_count(documents.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +92,10 @@ def read_texts(documents: DataFrame, tokenizer: str, share: float) -> DataFrame:
             yield from _of_kind(0, scatter(rows, mix(rows["word"]), buckets))
             ids, _, lengths = encoder.encode(words, numbers, sizes)
             subwords += subword_profiles(ids, lengths, len(subwords))
-            keys, inputs, wanted = draw_windows(ids, lengths, docs, share, len(subwords))
-            drawn = np.zeros(len(keys), _WINDOW)
-            drawn["key"], drawn["inputs"], drawn["wanted"] = keys, inputs, wanted
-            yield from _of_kind(2, scatter(drawn, np.zeros(len(drawn), np.uint64), 1))
+            keys, segments = cut_texts(ids, lengths, docs, len(subwords))
+            rows = np.zeros(len(keys), _segment(len(subwords)))
+            rows["key"], rows["ids"] = keys, segments
+            yield from _of_kind(2, scatter(rows, mix(keys), groups))
         seen = np.flatnonzero(subwords[:, 0])
         rows = np.zeros(len(seen), _SUBWORD)
         rows["id"], rows["sums"] = seen, subwords[seen]
@@ -138,68 +139,62 @@ def _sums(blocks: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
     return out
 
 
-def _extent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of windows in each block, and their greatest hash."""
-    for batch in batches:
-        keys = [unpack([block], _WINDOW)["key"] for block in batch.column("block")]
-        yield pa.record_batch({"n": [len(k) for k in keys], "last": pa.array([Decimal(int(k.max())) for k in keys], pa.decimal128(20, 0))})
-
-
-def fit_model(subwords: DataFrame, windows: DataFrame, encoder: WordEncoder, buckets: int) -> AttentionModel:
-    """An attention model with the given subword counts, trained on all ``windows``."""
+def fit_model(subwords: DataFrame, segments: DataFrame, encoder: WordEncoder, buckets: int, groups: int) -> AttentionModel:
+    """An attention model with the given subword counts, trained on all ``segments``, which lie in ``groups`` for each round."""
     model = new_model(_sums(subwords, _SUBWORD, encoder.end + 1), encoder.opens)
-    order = np.cumsum([0] + [v.size for v in model.values.values()])
+    order, dtype = np.cumsum([0] + [v.size for v in model.values.values()]), _segment(encoder.end + 1)
 
-    size, last = windows.mapInArrow(_extent, "n long, last decimal(20,0)").agg(F.sum("n"), F.max("last")).first()
+    def extent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [unpack([block], dtype)["key"] for block in batch.column("block")]
+            yield pa.record_batch({"n": [len(k) for k in keys], "last": pa.array([Decimal(int(k.max())) for k in keys], pa.decimal128(20, 0))})
+
+    size, last = segments.mapInArrow(extent, "n long, last decimal(20,0)").agg(F.sum("n"), F.max("last")).first()
     if not size:
         return model
-    limit = np.uint64(min(int(last), int(last) * START_WINDOWS // size))
-    groups = -(-size // GROUP_WINDOWS)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = unpack(batch.column("block"), _WINDOW)
-            yield from scatter(rows, mix(rows["key"]), groups)
+    limit = np.uint64(min(int(last), int(last) * START_SEGMENTS // size))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unpack(batch.column("block"), _WINDOW)
-            yield from scatter(rows[rows["key"] <= limit], np.zeros(int((rows["key"] <= limit).sum()), np.uint64), 1)
+            rows = unpack(batch.column("block"), dtype)
+            rows = rows[rows["key"] <= limit]
+            yield from scatter(rows, np.zeros(len(rows), np.uint64), 1)
 
-    start = np.sort(unpack(windows.mapInArrow(first, BLOCK_SCHEMA).select("block").toArrow().column("block"), _WINDOW), order="key")
-    model.values = train(model, start["inputs"], start["wanted"], 400, 512, 0.02)
-    dealt = windows.mapInArrow(deal, BLOCK_SCHEMA).checkpoint()
+    start = np.sort(unpack(segments.mapInArrow(first, BLOCK_SCHEMA).select("block").toArrow().column("block"), dtype), order="key")
+    if len(start):
+        model.values = train(model, start["ids"], 0.02, 512, steps=400)
 
     def go_on(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not len(rows):
             return
-        rows = np.sort(rows, order="key")
-        size = min(len(rows), 256)
-        values = train(model, rows["inputs"], rows["wanted"], -(-len(rows) // size), size, 0.002)
+        values = train(model, np.sort(rows, order="key")["ids"], 0.002, 256)
         out = np.zeros(order[-1] + 1, _VALUE)
         out["at"], out["value"] = np.arange(len(out)), len(rows) * np.r_[np.concatenate([v.ravel() for v in values.values()]), 1]
         yield from scatter(out, mix(out["at"]), buckets)
 
-    for _ in range(ROUNDS):
-        total = _sums(per_bucket(dealt, go_on, _WINDOW, BLOCK_SCHEMA, together=0), _VALUE, order[-1] + 1)
-        mean = (total[:-1] / total[-1]).astype(np.float32)
-        model.values = {name: mean[a:b].reshape(v.shape) for (name, v), a, b in zip(model.values.items(), order, order[1:], strict=False)}
+    for turn in range(ROUNDS):
+        own = segments.where(F.col("bucket") % ROUNDS == turn)
+        total = _sums(per_bucket(own, go_on, dtype, BLOCK_SCHEMA, together=0, partitions=groups), _VALUE, order[-1] + 1)
+        if total[-1]:
+            mean = (total[:-1] / total[-1]).astype(np.float32)
+            model.values = {name: mean[a:b].reshape(v.shape) for (name, v), a, b in zip(model.values.items(), order, order[1:], strict=False)}
     return model
 
 
 def score_documents(documents: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every document.
 
-    Learns from the documents for which ``training`` is true: word and subword counts from all of their text, the
-    attention model from ``WINDOW_SHARE`` of it, and at least from about ``LEAST_BYTES``. Tokens are words and one end per text;
+    Learns from the documents for which ``training`` is true: word and subword counts and the attention
+    model, all from the whole of their text. Tokens are words and one end per text;
     a null text has only the end. ``doc_id`` must be unique. Scores are logarithms to base 10."""
     spark = documents.sparkSession
     checkpoint_root(spark)
     buckets = bucket_count(spark)
     learn = documents.where(training)
     n_texts, size = learn.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    read = read_texts(learn, tokenizer, max(WINDOW_SHARE, LEAST_BYTES / max(size, 1))).checkpoint()
-    subwords, windows = (read.where(F.col("kind") == kind).drop("kind") for kind in (1, 2))
+    groups = 1 + size // (ROUNDS * GROUP_BYTES)
+    read = read_texts(learn, tokenizer, ROUNDS * groups).checkpoint()
+    subwords, segments = (read.where(F.col("kind") == kind).drop("kind") for kind in (1, 2))
     counts = count_words(read.where("kind = 0").drop("kind"), buckets).checkpoint()
     each = -(-FREQUENT_WORDS // buckets)
 
@@ -220,7 +215,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer: str) -> D
     order = np.argsort(frequent)
     frequent, times = frequent[order], times[order]
 
-    model = fit_model(subwords, windows, WordEncoder(tokenizer), buckets)
+    model = fit_model(subwords, segments, WordEncoder(tokenizer), buckets, groups)
 
     def mixed(chance: np.ndarray, times: np.ndarray | int) -> np.ndarray:
         return np.log10(MODEL_SHARE * chance + (1 - MODEL_SHARE) * (times + 0.5) / divisor)

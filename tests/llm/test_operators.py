@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barwright.llm import decontamination, lm_scoring, neighbours, packing, quality, repeated_text, simhash, token_shards, toxicity
+from barwright.llm.attention import BEFORE
+from barwright.llm.blocks import unpack
 from barwright.llm.components import local_components
 from barwright.llm.main_text import main_text, train_tagger
 from barwright.llm.page_layouts import labelled_page
@@ -281,6 +283,15 @@ def test_language_model_does_not_depend_on_partitions_and_beats_word_counts(spar
     assert held_out.score.sum() > held_out.base_score.sum()
 
 
+def test_attention_model_learns_from_every_subword_of_a_large_corpus(spark):
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat(concat('word ', id, ' of a text '), 1500) AS text")
+    encoder = lm_scoring.WordEncoder(read_tokenizer())
+    blocks = lm_scoring.read_texts(docs.withColumn("text", F.encode("text", "utf-8")), read_tokenizer(), 4).where("kind = 2").toArrow()
+    ids = unpack(blocks.column("block"), lm_scoring._segment(encoder.end + 1))["ids"][:, BEFORE:]
+    texts = [r.text.encode() for r in docs.collect()]
+    assert (ids <= encoder.end).sum() == len(encoder.encode(*lm_scoring._words(texts))[0])
+
+
 def test_language_model_learns_from_the_end_of_long_texts(spark):
     """Texts made up for the test: the words of one kind stand only after the first 20,000 characters."""
     late = "zebra quartz violin"
